@@ -88,10 +88,12 @@ FACT_BY_TABLE = {f.table: f for f in FACTS}
 
 
 def _renamed(staged: DataFrame, renames: dict[str, str]) -> DataFrame:
+    """Rename staged columns; columns not named keep their names, so any
+    carried extra columns pass through."""
     return staged.select(*[F.col(c).alias(renames.get(c, c)) for c in staged.columns])
 
 
-def lightning_fact(staged: DataFrame, dim: DataFrame, **skew) -> DataFrame:
+def lightning_fact(staged: DataFrame, dim: DataFrame, carry: tuple[str, ...] = (), **skew) -> DataFrame:
     renamed = _renamed(
         staged,
         {
@@ -103,10 +105,10 @@ def lightning_fact(staged: DataFrame, dim: DataFrame, **skew) -> DataFrame:
             "is_keysend_bool": "is_keysend",
         },
     )
-    return enrich(renamed, dim, "user_id", "user_id", USER_ATTRIBUTES, **skew).select(*LIGHTNING.columns)
+    return enrich(renamed, dim, "user_id", "user_id", USER_ATTRIBUTES, **skew).select(*LIGHTNING.columns, *carry)
 
 
-def onchain_fact(staged: DataFrame, dim: DataFrame, **skew) -> DataFrame:
+def onchain_fact(staged: DataFrame, dim: DataFrame, carry: tuple[str, ...] = (), **skew) -> DataFrame:
     renamed = _renamed(
         staged,
         {
@@ -120,10 +122,10 @@ def onchain_fact(staged: DataFrame, dim: DataFrame, **skew) -> DataFrame:
             "completed_date_ts": "completed_date",
         },
     )
-    return enrich(renamed, dim, "user_id", "user_id", USER_ATTRIBUTES, **skew).select(*ONCHAIN.columns)
+    return enrich(renamed, dim, "user_id", "user_id", USER_ATTRIBUTES, **skew).select(*ONCHAIN.columns, *carry)
 
 
-def p2p_fact(staged: DataFrame, dim: DataFrame, **skew) -> DataFrame:
+def p2p_fact(staged: DataFrame, dim: DataFrame, carry: tuple[str, ...] = (), **skew) -> DataFrame:
     renamed = staged.select(
         "txn_id",
         "sender_id",
@@ -134,6 +136,7 @@ def p2p_fact(staged: DataFrame, dim: DataFrame, **skew) -> DataFrame:
         F.col("status_norm").alias("status"),
         F.col("created_at_ts").alias("created_at"),
         F.col("completed_at_ts").alias("completed_at"),
+        *carry,
     )
     with_sender = enrich(
         renamed, dim, "sender_id", "user_id",
@@ -143,10 +146,10 @@ def p2p_fact(staged: DataFrame, dim: DataFrame, **skew) -> DataFrame:
         with_sender, dim, "receiver_id", "user_id",
         {"receiver_username": "username", "receiver_country": "country"}, **skew,
     )
-    return with_both.select(*P2P.columns)
+    return with_both.select(*P2P.columns, *carry)
 
 
-def vas_fact(staged: DataFrame, dim: DataFrame, **skew) -> DataFrame:
+def vas_fact(staged: DataFrame, dim: DataFrame, carry: tuple[str, ...] = (), **skew) -> DataFrame:
     renamed = _renamed(
         staged,
         {
@@ -162,7 +165,7 @@ def vas_fact(staged: DataFrame, dim: DataFrame, **skew) -> DataFrame:
             "created_at_ts": "created_at",
         },
     )
-    return enrich(renamed, dim, "user_id", "user_id", USER_ATTRIBUTES, **skew).select(*VAS.columns)
+    return enrich(renamed, dim, "user_id", "user_id", USER_ATTRIBUTES, **skew).select(*VAS.columns, *carry)
 
 
 BUILDERS = {

@@ -27,7 +27,7 @@ from cowrie.operators.incremental import mark_value, newer_than, upsert
 from cowrie.plans import facts as FX
 from cowrie.plans.dimension import user_dimension
 from cowrie.plans.staging import STAGERS
-from cowrie.sources.raw import read_source
+from cowrie.sources.raw import read_source, validate_raw_tables
 from cowrie.sources.schemas import LOADER_COLUMN
 from cowrie.sources.tables import TableStore
 
@@ -108,7 +108,10 @@ class StarBuilder:
         facts: tuple[FX.FactSpec, ...] = FX.FACTS,
         lookback: dt.timedelta | None = None,
     ) -> dict[str, str]:
-        """Dimension first, then each fact.  Returns the action per table."""
+        """Dimension first, then each fact.  Returns the action per table.
+        The landed tables' columns are checked first (file footers only), and
+        a missing column stops the run before anything is written."""
+        validate_raw_tables(self.spark, self.raw_location, stop_on_missing=True)
         dim = self.build_dimension()
         actions = {DIMENSION_TABLE: "rebuilt"}
         for spec in facts:

@@ -1,0 +1 @@
+"""Structured Streaming loads of the facts from landing files."""
