@@ -34,7 +34,6 @@ ISO_ANY = (
 )
 AGE = r"^[0-9]{1,2}\z"
 
-_NTZ_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 # Latest second a timestamp can hold in the output (9999-12-31 23:59:59).
 _MAX_EPOCH_SECONDS = 253402300799
 
@@ -44,7 +43,8 @@ def from_epoch_seconds(c: Column) -> Column:
     are bad."""
     secs = c.try_cast("decimal(38,0)")
     in_range = secs <= F.lit(_MAX_EPOCH_SECONDS)
-    return F.when(in_range, F.timestamp_add("SECOND", secs.cast("bigint"), _NTZ_EPOCH))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.when(in_range, F.timestamp_add("SECOND", secs.cast("bigint"), epoch))
 
 
 def from_day_first(c: Column) -> Column:
