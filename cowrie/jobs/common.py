@@ -39,9 +39,16 @@ def dimension(spark: SparkSession, location: str, as_of: str = AS_OF) -> DataFra
     return user_dimension(staged(spark, location, "raw_users", as_of))
 
 
-def first_build_fact(spark: SparkSession, location: str, spec: FX.FactSpec) -> DataFrame:
-    """The rows a first build of ``spec`` writes, computed without writing."""
-    return FX.BUILDERS[spec.table](staged(spark, location, spec.source), dimension(spark, location))
+def first_build_fact(spark: SparkSession, location: str, spec: FX.FactSpec, where: Column | None = None) -> DataFrame:
+    """The rows a first build of ``spec`` writes, computed without writing.
+
+    ``where`` filters the staged rows before the user enrichment (in terms of
+    staged columns), so the filter reaches the Parquet scan; the enrichment
+    does not change which transactions exist, only how many copies of each."""
+    rows = staged(spark, location, spec.source)
+    if where is not None:
+        rows = rows.where(where)
+    return FX.BUILDERS[spec.table](rows, dimension(spark, location))
 
 
 def month_of(c: Column | str) -> Column:

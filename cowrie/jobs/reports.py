@@ -88,8 +88,8 @@ def lightning_keysend_share(spark: SparkSession, location: str) -> DataFrame:
 def onchain_monthly_flows(spark: SparkSession, location: str) -> DataFrame:
     """Monthly completed deposits and withdrawals per currency, from the
     on-chain fact rows (dimension duplicates counted as rows)."""
-    f = first_build_fact(spark, location, FX.ONCHAIN).where(
-        (F.col("status") == "completed") & F.col("created_date").isNotNull()
+    f = first_build_fact(
+        spark, location, FX.ONCHAIN, where=(F.col("status_norm") == "completed") & F.col("created_at_ts").isNotNull()
     )
     return f.groupBy(month_of("created_date").alias("month"), "currency", "txn_type").agg(
         F.count(F.lit(1)).alias("txns"),
@@ -153,7 +153,7 @@ def wallet_address_reuse(spark: SparkSession, location: str) -> DataFrame:
 def p2p_corridor_volume(spark: SparkSession, location: str) -> DataFrame:
     """Completed P2P volume by sender country, receiver country and currency,
     over the P2P fact rows as a first build writes them."""
-    f = first_build_fact(spark, location, FX.P2P).where(F.col("status") == "completed")
+    f = first_build_fact(spark, location, FX.P2P, where=F.col("status_norm") == "completed")
     return f.groupBy("sender_country", "receiver_country", "currency").agg(
         F.count(F.lit(1)).alias("transfers"),
         F.sum("amount").alias("volume"),

@@ -65,16 +65,24 @@ def enrich(
     hot_rows: int | None = None,
     salt_buckets: int | None = None,
     max_hot_keys: int | None = None,
+    hot_from: DataFrame | None = None,
 ) -> DataFrame:
     """Left outer join ``facts`` to ``dim`` on ``fact_key = dim_key`` and add
     the dimension columns named in ``attributes`` (output name -> dimension
     column).  Unknown and NULL references keep their row with NULL
-    attributes; a reference present k times in the dimension gives k rows."""
+    attributes; a reference present k times in the dimension gives k rows.
+
+    ``hot_from`` is the frame whose ``fact_key`` counts decide the hot set
+    (default ``facts``); pass the frame before an earlier join so that the
+    count does not recompute that join.
+
+    The random salt is not deterministic, so Catalyst will not push filters
+    written after this join below it: filter the transactions first."""
     hot_rows = hot_rows if hot_rows is not None else _conf_int(facts, HOT_ROWS_CONF, DEFAULT_HOT_ROWS)
     buckets = salt_buckets if salt_buckets is not None else _conf_int(facts, SALT_BUCKETS_CONF, DEFAULT_SALT_BUCKETS)
     max_keys = max_hot_keys if max_hot_keys is not None else _conf_int(facts, MAX_HOT_KEYS_CONF, DEFAULT_MAX_HOT_KEYS)
 
-    hot = F.broadcast(hot_keys(facts, fact_key, hot_rows, max_keys))
+    hot = F.broadcast(hot_keys(hot_from if hot_from is not None else facts, fact_key, hot_rows, max_keys))
     fk = F.col(fact_key)
 
     spread = F.floor(F.rand() * F.lit(buckets)).cast("int")

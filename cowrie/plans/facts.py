@@ -144,7 +144,7 @@ def p2p_fact(staged: DataFrame, dim: DataFrame, carry: tuple[str, ...] = (), **s
     )
     with_both = enrich(
         with_sender, dim, "receiver_id", "user_id",
-        {"receiver_username": "username", "receiver_country": "country"}, **skew,
+        {"receiver_username": "username", "receiver_country": "country"}, hot_from=renamed, **skew,
     )
     return with_both.select(*P2P.columns, *carry)
 
