@@ -177,8 +177,15 @@ BUILDERS = {
 
 
 def with_partition(fact: DataFrame, spec: FactSpec) -> DataFrame:
-    """Add the storage partition column: first day of the creation month."""
-    return fact.withColumn(PARTITION_COLUMN, F.trunc(F.col(spec.cursor).cast("date"), "month"))
+    """Add the storage partition column (first day of the creation month) and
+    cluster rows by it for the write.
+
+    The rebalance hint shuffles by month so each task writes few month
+    folders, and lets adaptive execution split a month that holds a large
+    share of the rows and merge small ones, so files come out evenly sized
+    without a sampling pass over the input."""
+    keyed = fact.withColumn(PARTITION_COLUMN, F.trunc(F.col(spec.cursor).cast("date"), "month"))
+    return keyed.hint("rebalance", PARTITION_COLUMN)
 
 
 def without_partition(stored: DataFrame, spec: FactSpec) -> DataFrame:
