@@ -589,3 +589,50 @@ def user_concentration(spark: SparkSession, location: str, top: int = 5) -> Data
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# -- operations --------------------------------------------------------------
+
+ROUTE_HINTS_SCHEMA = "array<struct<node:string,chan:string,fee_ppm:bigint>>"
+
+
+def route_hint_fees(spark: SparkSession, location: str) -> DataFrame:
+    """Fee profile of the private-channel route hints attached to Lightning
+    payments: per hint node, the payments naming it, the channels seen and
+    the advertised fee rate (parts per million).
+
+    ``route_hints`` is JSON text passed through staging unparsed; it is read
+    here with ``from_json`` (JVM side).  Text that is not a JSON list of hints
+    is skipped.  Exact repeated raw rows are dropped first."""
+    s = staged_unique(spark, location, "raw_lightning_txn").where(F.col("route_hints").isNotNull())
+    hints = s.select(
+        "lightning_id", F.explode(F.from_json("route_hints", ROUTE_HINTS_SCHEMA)).alias("h")
+    ).where(F.col("h.node").isNotNull())
+    return hints.groupBy(F.col("h.node").alias("node")).agg(
+        F.count(F.lit(1)).alias("hints"),
+        F.count_distinct("lightning_id").alias("payments"),
+        F.count_distinct("h.chan").alias("channels"),
+        F.min("h.fee_ppm").alias("min_fee_ppm"),
+        F.avg("h.fee_ppm").alias("avg_fee_ppm"),
+        F.max("h.fee_ppm").alias("max_fee_ppm"),
+    )
+
+
+def vas_error_breakdown(spark: SparkSession, location: str) -> DataFrame:
+    """Failed service purchases by provider, error message and provider
+    response code, so operations can see which provider fails how.
+
+    The response code is the ``code`` field of a JSON ``api_response``;
+    responses that are HTML pages count as ``html`` and anything else
+    unreadable as ``unparsed``.  Exact repeated raw rows are dropped first."""
+    s = staged_unique(spark, location, "raw_vas_transactions").where(F.col("status_norm") == "failed")
+    response = F.col("api_response")
+    code = (
+        F.when(response.isNull(), F.lit(None).cast("string"))
+        .when(F.lower(F.ltrim(response)).startswith("<"), F.lit("html"))
+        .otherwise(F.coalesce(F.get_json_object(response, "$.code"), F.lit("unparsed")))
+    )
+    return s.groupBy("provider_norm", "error_message", code.alias("response_code")).agg(
+        F.count(F.lit(1)).alias("failures"),
+        F.sum(F.when(F.col("currency_norm") == "NGN", F.col("amount_num"))).alias("ngn_amount"),
+    )
