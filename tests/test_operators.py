@@ -77,11 +77,26 @@ def test_incremental_scenario(spark):
     # A repeat run over the same source changes nothing.
     again = upsert(result, newer_than(source, "c", mark_value(result, "c")), "k")
     assert bag(again.fillna("~", ["k"])) == bag(result.fillna("~", ["k"]))
+    # Salting hot and NULL keys does not change the result.
+    salted = upsert(target, batch, "k", hot_rows=1, salt_buckets=4)
+    assert bag(salted.fillna("~", ["k"])) == bag(result.fillna("~", ["k"]))
     # An empty target takes every source row with a cursor.
     empty = spark.createDataFrame([], schema)
     assert newer_than(source, "c", mark_value(empty, "c")).count() == 6
 
 
+def test_upsert_with_a_hot_repeated_key(spark):
+    # Made-up target where one key holds most rows, plus NULL keys.
+    rows = [("hot", i) for i in range(300)] + [(None, i) for i in range(50)] + [(f"k{i}", i) for i in range(50)]
+    target = spark.createDataFrame(rows, "k string, c int")
+    batch = spark.createDataFrame([("hot", 1000), ("k3", 1001), ("new", 1002)], "k string, c int")
+    out = upsert(target, batch, "k", hot_rows=100, salt_buckets=8)
+    got = out.groupBy("k").count().fillna("~", ["k"])
+    counts = {r.k: r["count"] for r in got.collect()}
+    assert counts["hot"] == 1 and counts["k3"] == 1 and counts["new"] == 1 and counts["~"] == 50
+    assert out.count() == 50 + 49 + 3
+
+
 def test_starter_table_checks(spark):
     starter = spark.createDataFrame([(1,), (None,)], "id int")
     assert duplicate_values(starter, "id").count() == 0
