@@ -91,8 +91,8 @@ def approx_top_destinations(spark: SparkSession, location: str, top: int = 20, m
     s = staged(spark, location, "raw_lightning_txn").where(
         (F.col("status_norm") == "settled") & F.col("destination").isNotNull()
     )
-    total = s.select(F.count(F.lit(1))).scalar()
     counts = s.groupBy("destination").agg(F.count(F.lit(1)).alias("est_payments"))
+    total = counts.select(F.sum("est_payments")).scalar()
     return (
         counts.where(F.col("est_payments") >= total * F.lit(min_share))
         .orderBy(F.col("est_payments").desc(), F.col("destination"))

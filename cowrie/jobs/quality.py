@@ -17,7 +17,7 @@ from cowrie.functions import vocabularies as V
 from cowrie.functions.categories import is_unmapped, normalize
 from cowrie.functions.text import trim_spaces
 from cowrie.jobs.common import dimension, first_build_fact, staged
-from cowrie.operators.checks import not_null_test, unique_test
+from cowrie.operators.checks import assert_passed, not_null_test, unique_test
 from cowrie.operators.dedup import DIGEST_HI, DIGEST_LO, with_row_digest
 from cowrie.plans import facts as FX
 from cowrie.sources.raw import read_source, validate_raw_tables
@@ -51,15 +51,17 @@ NOT_NULL_TESTS = {
 }
 
 
-def check_not_null(spark: SparkSession, location: str) -> DataFrame:
+def check_not_null(spark: SparkSession, location: str, fail_on_failure: bool = False) -> DataFrame:
     """Not-null tests on dim_user.user_id and on the key and user references
-    of each first-built fact: NULL row counts and pass flags."""
+    of each first-built fact: NULL row counts and pass flags.  With
+    ``fail_on_failure`` a failed test raises :class:`DataTestFailure`."""
     models = {"dim_user": dimension(spark, location)}
     for spec in FX.FACTS:
         models[spec.table] = first_build_fact(spark, location, spec)
-    return _union(
+    results = _union(
         [not_null_test(model, models[model], column) for model, cols in NOT_NULL_TESTS.items() for column in cols]
     )
+    return assert_passed(results) if fail_on_failure else results
 
 
 # -- user duplicates and references -----------------------------------------
@@ -308,7 +310,9 @@ def quarantine_bad_values(spark: SparkSession, location: str, warehouse: str | N
     return store.read("quarantine")
 
 
-def raw_schema_validation(spark: SparkSession, location: str) -> DataFrame:
+def raw_schema_validation(spark: SparkSession, location: str, stop_on_missing: bool = False) -> DataFrame:
     """Missing, unexpected and non-text columns of the landed raw tables
-    (empty when they conform).  Reads file footers only."""
-    return validate_raw_tables(spark, location)
+    (empty when they conform).  Reads file footers only.  With
+    ``stop_on_missing`` a missing column raises before anything is staged;
+    the star build always checks this way."""
+    return validate_raw_tables(spark, location, stop_on_missing=stop_on_missing)

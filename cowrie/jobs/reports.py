@@ -573,7 +573,7 @@ def user_concentration(spark: SparkSession, location: str, top: int = 5) -> Data
     ):
         s = staged(spark, location, name)
         counts = s.groupBy(F.col(col).alias("user_ref")).agg(F.count(F.lit(1)).alias("n_rows"))
-        total = s.select(F.count(F.lit(1))).scalar()
+        total = counts.select(F.sum("n_rows")).scalar()
         order = [F.col("n_rows").desc(), F.col("user_ref").asc_nulls_last()]
         top_refs = counts.orderBy(*order).limit(top)
         ranked = top_refs.select(

@@ -19,7 +19,6 @@ owner of the storage.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -139,7 +138,3 @@ class TableStore:
         )
         return folder
 
-
-def local_scratch(prefix: str = "cowrie-") -> str:
-    """A fresh local folder, for single-machine tools only."""
-    return tempfile.mkdtemp(prefix=prefix, dir=os.environ.get("TMPDIR"))
