@@ -89,3 +89,22 @@ def test_staging_ignores_partitioning(spark, sf_small):
     b = stage_lightning(raw.repartition(7, "status"))
     assert a.count() == raw.count()
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_staging_ignores_time_zone_and_ansi_mode(spark, sf_small):
+    from cowrie.plans.staging import stage_users, stage_vas
+
+    def snapshot():
+        users = stage_users(read_source(spark, sf_small, "raw_users"), "2025-01-01").collect()
+        vas = stage_vas(read_source(spark, sf_small, "raw_vas_transactions")).collect()
+        return sorted(map(repr, users)), sorted(map(repr, vas))
+
+    baseline = snapshot()
+    previous = (spark.conf.get("spark.sql.session.timeZone"), spark.conf.get("spark.sql.ansi.enabled"))
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        assert snapshot() == baseline
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous[0])
+        spark.conf.set("spark.sql.ansi.enabled", previous[1])
