@@ -420,23 +420,31 @@ def shared_phone_users(spark: SparkSession, location: str) -> DataFrame:
 
 # -- across channels ---------------------------------------------------------
 
-def _facts_ledger(spark: SparkSession, location: str) -> DataFrame:
+def _facts_ledger(spark: SparkSession, location: str, with_creation_time: bool = False) -> DataFrame:
+    """The four first-build facts in one common shape.  With
+    ``with_creation_time`` only transactions whose creation time is known are
+    kept, filtered on the staged rows so the filter precedes the joins."""
     dim = dimension(spark, location)
-    lightning = FX.lightning_fact(staged(spark, location, "raw_lightning_txn"), dim).select(
+
+    def rows(name: str, cursor: str) -> DataFrame:
+        s = staged(spark, location, name)
+        return s.where(F.col(cursor).isNotNull()) if with_creation_time else s
+
+    lightning = FX.lightning_fact(rows("raw_lightning_txn", "created_ts"), dim).select(
         F.lit("lightning").alias("channel"), F.col("lightning_id").alias("txn_key"), "user_id",
         F.lit(None).cast("string").alias("counterparty"), F.col("amount_btc").alias("amount"),
         F.lit("BTC").alias("currency"), "status", F.col("created_ts").alias("created_at"),
     )
-    onchain = FX.onchain_fact(staged(spark, location, "raw_onchain_txn"), dim).select(
+    onchain = FX.onchain_fact(rows("raw_onchain_txn", "created_at_ts"), dim).select(
         F.lit("onchain").alias("channel"), F.col("transaction_id").alias("txn_key"), "user_id",
         F.lit(None).cast("string").alias("counterparty"), "amount", "currency", "status",
         F.col("created_date").alias("created_at"),
     )
-    p2p = FX.p2p_fact(staged(spark, location, "raw_p2p_transactions"), dim).select(
+    p2p = FX.p2p_fact(rows("raw_p2p_transactions", "created_at_ts"), dim).select(
         F.lit("p2p").alias("channel"), F.col("txn_id").alias("txn_key"), F.col("sender_id").alias("user_id"),
         F.col("receiver_id").alias("counterparty"), "amount", "currency", "status", "created_at",
     )
-    vas = FX.vas_fact(staged(spark, location, "raw_vas_transactions"), dim).select(
+    vas = FX.vas_fact(rows("raw_vas_transactions", "created_at_ts"), dim).select(
         F.lit("vas").alias("channel"), F.col("vas_id").alias("txn_key"), "user_id",
         F.lit(None).cast("string").alias("counterparty"), "amount", "currency", "status", "created_at",
     )
@@ -472,7 +480,7 @@ def unified_transactions(spark: SparkSession, location: str, warehouse: str | No
 
 def daily_channel_activity(spark: SparkSession, location: str) -> DataFrame:
     """Daily transactions, successes, failures and distinct users per channel."""
-    ledger = _facts_ledger(spark, location).where(F.col("created_at").isNotNull())
+    ledger = _facts_ledger(spark, location, with_creation_time=True)
     succeeded = F.col("status") == F.create_map(*[F.lit(x) for kv in SUCCESS_STATUS.items() for x in kv])[F.col("channel")]
     failed = F.col("status") == F.create_map(*[F.lit(x) for kv in FAILED_STATUS.items() for x in kv])[F.col("channel")]
     return ledger.groupBy("channel", F.col("created_at").cast("date").alias("day")).agg(
