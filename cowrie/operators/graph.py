@@ -27,6 +27,15 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return row["n"], row["h"]
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every vertex has at most one edge to a smaller vertex and
+    that vertex has none of its own: the fixed point of the rounds."""
+    parents_with_parents = edges.join(edges.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi")
+    if not parents_with_parents.isEmpty():
+        return False
+    return edges.groupBy("src").count().where(F.col("count") > 1).isEmpty()
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     # Every node links each larger neighbour to the smallest node of its
     # closed neighbourhood.
@@ -71,7 +80,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     for _ in range(max_rounds):
         e = _checkpoint(_small_star(_large_star(e)))
         new_state = _fingerprint(e)
-        if new_state == state:
+        # An unchanged fingerprint is confirmed exactly before stopping.
+        if new_state == state and _is_star_forest(e):
             break
         state = new_state
     else:
