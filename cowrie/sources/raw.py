@@ -7,10 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cowrie.sources.schemas import LOADER_COLUMN, RAW_COLUMNS, raw_schema
+from cowrie.sources.tables import path_exists
 
 
-def raw_path(location: str, name: str) -> str:
-    return f"{location.rstrip('/')}/{name}.parquet"
+def raw_path(location: str, name: str, spark: SparkSession | None = None) -> str:
+    """Where raw table ``name`` lives under ``location``: ``<name>.parquet``
+    (a file or a folder of part files), or else a folder named ``<name>``."""
+    base = location.rstrip("/")
+    preferred = f"{base}/{name}.parquet"
+    if spark is not None and not path_exists(spark, preferred) and path_exists(spark, f"{base}/{name}"):
+        return f"{base}/{name}"
+    return preferred
 
 
 def read_source(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -20,7 +27,7 @@ def read_source(spark: SparkSession, location: str, name: str) -> DataFrame:
     so callers should select only what they need."""
     if name not in RAW_COLUMNS:
         raise KeyError(f"unknown raw table {name!r}")
-    return spark.read.schema(raw_schema(name)).parquet(raw_path(location, name))
+    return spark.read.schema(raw_schema(name)).parquet(raw_path(location, name, spark))
 
 
 def read_sources(spark: SparkSession, location: str) -> dict[str, DataFrame]:
@@ -62,7 +69,7 @@ def validate_raw_tables(spark: SparkSession, location: str, stop_on_missing: boo
     ``stop_on_missing`` a missing column raises :class:`MissingColumnsError`."""
     frames = []
     for name in RAW_COLUMNS:
-        landed = spark.read.parquet(raw_path(location, name)).schema
+        landed = spark.read.parquet(raw_path(location, name, spark)).schema
         issues = schema_issues(spark, name, landed)
         frames.append(issues)
         if stop_on_missing:

@@ -53,3 +53,35 @@ def test_incremental_run_after_first_build_is_idempotent(spark, sf_small):
     assert set(first.values()) <= {"rebuilt", "incremental", "unchanged"}
     second = builder.run()
     assert {t: a for t, a in second.items() if t != "dim_user"} == {spec.table: "unchanged" for spec in FX.FACTS}
+
+
+def test_raw_tables_may_be_folders_without_suffix(spark, sf_small):
+    from cowrie.sources.raw import read_source
+
+    landing = new_run_dir(spark, "landing-test")
+    read_source(spark, sf_small, "raw_vas_transactions").write.parquet(f"{landing}/raw_vas_transactions")
+    assert read_source(spark, landing, "raw_vas_transactions").count() == read_source(
+        spark, sf_small, "raw_vas_transactions"
+    ).count()
+
+
+def test_schema_validation_reports_and_stops(spark, sf_small):
+    import pytest
+
+    from cowrie.sources.raw import MissingColumnsError, read_source, validate_raw_tables
+    from cowrie.sources.schemas import RAW_TABLES
+
+    landing = new_run_dir(spark, "schema-test")
+    for table in RAW_TABLES:
+        df = read_source(spark, sf_small, table)
+        if table == "raw_p2p_transactions":
+            df = df.drop("fee_bearer").withColumn("Extra_Col", F.lit(1))
+        df.write.parquet(f"{landing}/{table}.parquet")
+    issues = {(r.source_table, r.column_name, r.issue) for r in validate_raw_tables(spark, landing).collect()}
+    assert issues == {
+        ("raw_p2p_transactions", "fee_bearer", "missing"),
+        ("raw_p2p_transactions", "Extra_Col", "unexpected"),
+    }
+    with pytest.raises(MissingColumnsError):
+        validate_raw_tables(spark, landing, stop_on_missing=True)
+    assert validate_raw_tables(spark, sf_small).count() == 0
