@@ -108,3 +108,51 @@ def test_staging_ignores_time_zone_and_ansi_mode(spark, sf_small):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous[0])
         spark.conf.set("spark.sql.ansi.enabled", previous[1])
+
+
+def python_title(text):
+    if text is None:
+        return None
+    runs = re.findall(r"[^\W_]+|[\W_]+", text.strip(" "))
+    return "".join(r[0].upper() + r[1:].lower() if r[0].isalnum() else r for r in runs)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet="abcXYZ9 -'_.éÔ", max_size=14)), min_size=30, max_size=120))
+def test_title_case_matches_python(spark, values):
+    from cowrie.functions.text import title_case
+
+    assert run(spark, values, title_case) == [python_title(v) for v in values]
+
+
+def python_iso(text):
+    t = text.strip(" ")
+    m = re.fullmatch(
+        r"(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,9}))?)?(?: ?(?:Z|[+-]\d{2}(?::?\d{2})?))?)?", t
+    )
+    if not m:
+        return None
+    y, mo, d, h, mi, s, frac = m.groups()
+    try:
+        micros = int((frac or "0")[:6].ljust(6, "0"))
+        return dt.datetime(int(y), int(mo), int(d), int(h or 0), int(mi or 0), int(s or 0), micros)
+    except ValueError:
+        return None
+
+
+ISO_PARTS = st.tuples(
+    st.integers(1000, 2999), st.integers(0, 13), st.integers(0, 32), st.integers(0, 24), st.integers(0, 60),
+    st.sampled_from(["", ":07", ":59", ":30.5", ":01.123456"]), st.sampled_from(["", "Z", "+01:00", "-0530", " Z"]),
+    st.sampled_from([" ", "T"]), st.sampled_from(["", " ", "  "]), st.booleans(),
+)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(ISO_PARTS, min_size=30, max_size=120))
+def test_iso_fallback_matches_python(spark, parts):
+    values = []
+    for y, mo, d, h, mi, sec, zone, sep, pad, date_only in parts:
+        body = f"{y:04d}-{mo:02d}-{d:02d}" if date_only else f"{y:04d}-{mo:02d}-{d:02d}{sep}{h:02d}:{mi:02d}{sec}{zone}"
+        values.append(f"{pad}{body}{pad}")
+    got = run(spark, values, lambda c: T.parse_timestamp(c, T.PAYMENT_SHAPES, iso_fallback=True).value)
+    assert got == [python_iso(v) for v in values]
