@@ -156,3 +156,16 @@ def test_iso_fallback_matches_python(spark, parts):
         values.append(f"{pad}{body}{pad}")
     got = run(spark, values, lambda c: T.parse_timestamp(c, T.PAYMENT_SHAPES, iso_fallback=True).value)
     assert got == [python_iso(v) for v in values]
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(*[st.one_of(st.none(), st.sampled_from(["", "a", "b", "\x01", "a\x01"]))] * 3), min_size=1, max_size=80))
+def test_drop_exact_repeats_matches_pandas(spark, rows):
+    import pandas as pd
+
+    from cowrie.operators.dedup import drop_exact_repeats
+
+    df = spark.createDataFrame(rows, "p string, q string, r string")
+    got = sorted(repr(tuple(r)) for r in drop_exact_repeats(df).collect())
+    want = sorted(repr(tuple(None if pd.isna(v) else v for v in r)) for r in pd.DataFrame(rows).drop_duplicates().itertuples(index=False))
+    assert got == want
