@@ -644,3 +644,33 @@ def vas_error_breakdown(spark: SparkSession, location: str) -> DataFrame:
         F.count(F.lit(1)).alias("failures"),
         F.sum(F.when(F.col("currency_norm") == "NGN", F.col("amount_num"))).alias("ngn_amount"),
     )
+
+
+def _address_kind(c: str) -> F.Column:
+    col = F.col(c)
+    return (
+        F.when(col.isNull(), F.lit("null"))
+        .when(col == "", F.lit("blank"))
+        .when(col.rlike(r"^0x[0-9a-fA-F]{40}\z"), F.lit("evm"))
+        .when(col.rlike(r"^(bc1|tb1)[0-9a-z]{8,87}\z"), F.lit("bitcoin_segwit"))
+        .when(col.rlike(r"^[13][1-9A-HJ-NP-Za-km-z]{25,34}\z"), F.lit("bitcoin_legacy"))
+        .otherwise(F.lit("other"))
+    )
+
+
+def onchain_address_format_audit(spark: SparkSession, location: str) -> DataFrame:
+    """On-chain transfers by currency and the textual format of their from and
+    to addresses (EVM ``0x`` hex, Bitcoin segwit or legacy, blank, NULL or
+    other), with a flag for combinations where an address cannot belong to the
+    currency's chain (a Bitcoin-format address on ETH, USDT or USDC, or an EVM
+    address on BTC).  Raw repeats count as rows."""
+    s = staged(spark, location, "raw_onchain_txn")
+    out = s.groupBy(
+        "currency_norm", _address_kind("from_address").alias("from_kind"), _address_kind("to_address").alias("to_kind")
+    ).agg(F.count(F.lit(1)).alias("txns"))
+    bitcoin = ["bitcoin_segwit", "bitcoin_legacy"]
+    evm_coin = F.col("currency_norm").isin("ETH", "USDT", "USDC")
+    mismatch = (
+        (F.col("currency_norm") == "BTC") & ((F.col("from_kind") == "evm") | (F.col("to_kind") == "evm"))
+    ) | (evm_coin & (F.col("from_kind").isin(*bitcoin) | F.col("to_kind").isin(*bitcoin)))
+    return out.withColumn("mismatch", F.coalesce(mismatch, F.lit(False)))
