@@ -204,3 +204,34 @@ def test_missed_rows_match_pandas(spark, sf_small):
     missed = pdf(loads.missed_rows_report(spark, sf_small))
     m = missed[missed.fact_name == "fact_lightning_txn"]
     assert sorted((r, str(k)) for r, k in zip(m.reason, m.row_key)) == expected
+
+
+def test_user_history_matches_pandas(spark, sf_mid):
+    from cowrie.plans.dimension import TRACKED_COLUMNS
+    from cowrie.sources.schemas import LOADER_COLUMN
+
+    s = pdf(staged(spark, sf_mid, "raw_users", extra=(LOADER_COLUMN,)))
+    s = s[s.updated_at_ts.notna()].rename(columns={src: out for out, src in TRACKED_COLUMNS.items()})
+    tracked = list(TRACKED_COLUMNS)
+    expected = []
+    for uid, group in s.groupby("user_id"):
+        per_time = []
+        for t, g in group.groupby("updated_at_ts"):
+            last = g[g[LOADER_COLUMN] == g[LOADER_COLUMN].max()]
+            values = sorted({tuple(None if pd.isna(v) else v for v in row) for row in last[tracked].itertuples(index=False)}, key=repr)
+            per_time.append((t, values))
+        versions = []
+        for t, values in per_time:
+            if len(values) == 1 and versions and versions[-1][1] == values[0]:
+                continue
+            versions.append((t, values[0] if len(values) == 1 else None, values))
+        for i, (t, _, values) in enumerate(versions):
+            valid_to = versions[i + 1][0] if i + 1 < len(versions) else None
+            expected.append((uid, t, valid_to, values))
+    got = pdf(users.user_history_scd2(spark, sf_mid))
+    rows = {(r.user_id, r.valid_from): (r.valid_to, tuple(None if pd.isna(getattr(r, c)) else getattr(r, c) for c in tracked)) for r in got.itertuples()}
+    assert len(rows) == len(expected)
+    for uid, t, valid_to, values in expected:
+        got_to, got_values = rows[(uid, t)]
+        assert (pd.isna(got_to) and valid_to is None) or got_to == valid_to
+        assert got_values in values

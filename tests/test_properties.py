@@ -169,3 +169,20 @@ def test_drop_exact_repeats_matches_pandas(spark, rows):
     got = sorted(repr(tuple(r)) for r in drop_exact_repeats(df).collect())
     want = sorted(repr(tuple(None if pd.isna(v) else v for v in r)) for r in pd.DataFrame(rows).drop_duplicates().itertuples(index=False))
     assert got == want
+
+
+KEYED_ROWS = st.lists(st.tuples(st.one_of(st.none(), st.sampled_from("abcde")), st.integers(0, 5)), max_size=30)
+
+
+@settings(max_examples=8, deadline=None)
+@given(KEYED_ROWS, KEYED_ROWS)
+def test_upsert_matches_python(spark, target_rows, batch_rows):
+    from cowrie.operators.incremental import upsert
+
+    schema = "k string, c int"
+    target = spark.createDataFrame(target_rows, schema)
+    batch = spark.createDataFrame(batch_rows, schema)
+    batch_keys = {k for k, _ in batch_rows if k is not None}
+    want = sorted(repr(r) for r in [r for r in target_rows if r[0] is None or r[0] not in batch_keys] + list(batch_rows))
+    got = sorted(repr(tuple(r)) for r in upsert(target, batch, "k", hot_rows=2, salt_buckets=3).collect())
+    assert got == want
