@@ -17,6 +17,7 @@ version without its success marker is never read.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,15 +108,31 @@ class StarBuilder:
         full_refresh: bool = False,
         facts: tuple[FX.FactSpec, ...] = FX.FACTS,
         lookback: dt.timedelta | None = None,
+        parallel: bool = True,
     ) -> dict[str, str]:
         """Dimension first, then each fact.  Returns the action per table.
+
         The landed tables' columns are checked first (file footers only), and
-        a missing column stops the run before anything is written."""
+        a missing column stops the run before anything is written.  The facts
+        depend only on the written dimension, so with ``parallel`` their loads
+        are submitted from separate threads and Spark runs their jobs
+        concurrently; a failure in any load is raised after the others finish,
+        and every fact that completed keeps its new version."""
         validate_raw_tables(self.spark, self.raw_location, stop_on_missing=True)
         dim = self.build_dimension()
         actions = {DIMENSION_TABLE: "rebuilt"}
-        for spec in facts:
-            actions[spec.table] = self.load_fact(spec, dim, full_refresh=full_refresh, lookback=lookback)
+
+        def load(spec: FX.FactSpec) -> str:
+            return self.load_fact(spec, dim, full_refresh=full_refresh, lookback=lookback)
+
+        if parallel and len(facts) > 1:
+            with ThreadPoolExecutor(max_workers=len(facts)) as pool:
+                futures = {spec.table: pool.submit(load, spec) for spec in facts}
+            for table, future in futures.items():
+                actions[table] = future.result()
+        else:
+            for spec in facts:
+                actions[spec.table] = load(spec)
         return actions
 
     def row_counts(self) -> DataFrame:
