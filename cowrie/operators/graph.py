@@ -4,7 +4,7 @@ Both operators run a driver loop of distributed rounds.  Each round is a few
 joins and partially aggregated group-bys; after every round the working set
 is checkpointed to the shared work directory, which cuts the lineage (so a
 lost executor recomputes at most one round) and keeps plans small.  The
-driver only receives one or two numbers per round to decide convergence.
+driver only learns whether a round changed anything.
 """
 
 from __future__ import annotations
@@ -20,27 +20,23 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    row = edges.agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)")).alias("h")
-    ).first()
-    return row["n"], row["h"]
-
-
 def _is_star_forest(edges: DataFrame) -> bool:
     """True when every vertex has at most one edge to a smaller vertex and
     that vertex has none of its own: the fixed point of the rounds."""
-    parents_with_parents = edges.join(edges.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi")
-    if not parents_with_parents.isEmpty():
-        return False
-    return edges.groupBy("src").count().where(F.col("count") > 1).isEmpty()
+    ends = edges.select(F.col("src").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col("dst").alias("id"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    roles = ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return roles.where((F.col("up") > 1) | ((F.col("up") > 0) & (F.col("down") > 0))).isEmpty()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     # Every node links each larger neighbour to the smallest node of its
-    # closed neighbourhood.
+    # closed neighbourhood.  The minima are materialized first: the join then
+    # has a plain exchange on both sides, so adaptive execution can split the
+    # edges of a hub over several tasks.
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    mins = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
+    mins = _checkpoint(both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m")))
     return (
         both.where(F.col("dst") > F.col("src"))
         .join(mins, "src")
@@ -52,7 +48,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     # Every node links itself and its smaller neighbours to the smallest of
     # them.  Edges are stored as (larger, smaller).
-    mins = edges.groupBy("src").agg(F.min("dst").alias("m"))
+    mins = _checkpoint(edges.groupBy("src").agg(F.min("dst").alias("m")))
     linked = edges.join(mins, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
     own = mins.select("src", F.col("m").alias("dst"))
     out = linked.unionByName(own).where(F.col("src") != F.col("dst"))
@@ -61,41 +57,43 @@ def _small_star(edges: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label every vertex with the smallest vertex id of its connected
-    component and give the component size.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Label vertices with the smallest vertex of their connected component.
 
-    ``vertices`` has one column ``id``; ``edges`` has ``src`` and ``dst``
-    (undirected; self-loops and repeats are allowed).  Uses the alternating
-    large-star / small-star rounds of Kiveris et al. (2014), which converge in
-    O(log^2 n) rounds and never gather a component in one task.  Returns
-    ``id``, ``component``, ``size``."""
-    e = (
+    ``edges`` has ``src`` and ``dst`` of one orderable type (undirected;
+    self-loops, repeats and NULL ends are ignored or allowed).  Returns ``id``
+    and ``component`` for every vertex except the smallest of each component,
+    which labels itself.  Uses the alternating large-star / small-star rounds
+    of Kiveris et al. (2014), which converge in O(log^2 n) rounds."""
+    e = _checkpoint(
         edges.where(F.col("src") != F.col("dst"))
         .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
         .distinct()
     )
-    e = _checkpoint(e)
-    state = _fingerprint(e)
-    for _ in range(max_rounds):
-        e = _checkpoint(_small_star(_large_star(e)))
-        new_state = _fingerprint(e)
-        # An unchanged fingerprint is confirmed exactly before stopping.
-        if new_state == state and _is_star_forest(e):
-            break
-        state = new_state
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    # At convergence every non-root vertex has one edge to its root.
-    parent = e.groupBy(F.col("src").alias("id")).agg(F.min("dst").alias("parent"))
-    labelled = vertices.select("id").distinct().join(parent, "id", "left").select(
-        "id", F.coalesce("parent", "id").alias("component")
+    while not _is_star_forest(e):
+        e = _checkpoint(_large_star(e))
+        e = _checkpoint(_small_star(e))
+    return e.select(F.col("src").alias("id"), F.col("dst").alias("component"))
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every vertex with the smallest vertex id of its connected
+    component and give the component size.
+
+    ``vertices`` has one column ``id``; ``edges`` has ``src`` and ``dst``
+    (undirected; self-loops and repeats are allowed).  Returns ``id``,
+    ``component``, ``size``."""
+    labelled = _checkpoint(
+        vertices.select("id")
+        .distinct()
+        .join(component_labels(edges), "id", "left")
+        .select("id", F.coalesce("component", "id").alias("component"))
     )
-    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    sizes = _checkpoint(labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size")))
     return labelled.join(sizes, "component").select("id", "component", "size")
 
 
-def bfs_depth(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def bfs_depth(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Hop distance of every vertex from the roots, following ``edges`` from
     ``parent`` to ``child``; roots are vertices with no parent.  Vertices that
     no root reaches (every path loops) get NULL.  Returns ``id``, ``depth``.
@@ -109,8 +107,6 @@ def bfs_depth(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -
     depth = 0
     while not frontier.isEmpty():
         depth += 1
-        if depth > max_rounds:
-            raise RuntimeError(f"breadth-first search exceeded {max_rounds} levels")
         children = (
             edges.join(frontier.select(F.col("id").alias("parent")), "parent")
             .select(F.col("child").alias("id"))

@@ -79,6 +79,15 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared work directory and read
+    it back.  This cuts the lineage of a wide or expensive result: a lost
+    executor costs a reread instead of a recomputation."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class TableStore:
     """Named, versioned Parquet tables under one root folder."""
 
