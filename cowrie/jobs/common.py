@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cowrie.jobs import AS_OF
-from cowrie.operators.dedup import drop_exact_repeats
+from cowrie.operators.dedup import DIGEST_HI, DIGEST_LO, with_row_digest
 from cowrie.plans import facts as FX
 from cowrie.plans import staging as S
 from cowrie.plans.dimension import user_dimension
 from cowrie.sources.raw import read_source
+from cowrie.sources.schemas import LOADER_COLUMN, RAW_COLUMNS
 
 
 def staged(spark: SparkSession, location: str, name: str, as_of: str = AS_OF, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -25,14 +26,16 @@ def staged(spark: SparkSession, location: str, name: str, as_of: str = AS_OF, ex
     return S.STAGERS[name](raw, extra=extra)
 
 
-def staged_unique(spark: SparkSession, location: str, name: str, as_of: str = AS_OF) -> DataFrame:
-    """Staged rows after dropping exact repeated raw rows.  The repeat test
-    uses a digest of every raw column, while the shuffle carries only the
-    columns the report goes on to use."""
-    raw = drop_exact_repeats(read_source(spark, location, name))
-    if name == "raw_users":
-        return S.stage_users(raw, as_of)
-    return S.STAGERS[name](raw)
+def staged_unique(
+    spark: SparkSession, location: str, name: str, columns: tuple[str, ...], as_of: str = AS_OF
+) -> DataFrame:
+    """Staged ``columns`` after dropping exact repeated raw rows.  The repeat
+    test uses a digest of every raw column, while the shuffle carries only the
+    named columns, and filters on them are applied before it."""
+    raw = with_row_digest(read_source(spark, location, name), RAW_COLUMNS[name] + (LOADER_COLUMN,))
+    digest = (DIGEST_HI, DIGEST_LO)
+    rows = S.stage_users(raw, as_of, extra=digest) if name == "raw_users" else S.STAGERS[name](raw, extra=digest)
+    return rows.select(*columns, *digest).distinct().select(*columns)
 
 
 def dimension(spark: SparkSession, location: str, as_of: str = AS_OF) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cowrie.jobs.common import staged_unique
+from cowrie.jobs.common import dimension, staged_unique
 from cowrie.jobs.reports import activity
 
 HOLDOUT_START = "2024-07-01 00:00:00"
@@ -35,7 +35,7 @@ def vas_failure_classifier(spark: SparkSession, location: str, holdout_start: st
 
     Completion times, error messages and API responses are never used: they
     are only known after the outcome."""
-    s = staged_unique(spark, location, "raw_vas_transactions").where(
+    s = staged_unique(spark, location, "raw_vas_transactions", ("vas_id", "service_type_norm", "provider_norm", "amount_num", "status_norm", "retry_count_int", "created_at_ts")).where(
         F.col("status_norm").isin("success", "failed") & F.col("created_at_ts").isNotNull()
     )
     amount = F.col("amount_num").cast("double")
@@ -104,7 +104,7 @@ def user_churn_prediction(
     snapshot: str = "2024-10-01",
     horizon_days: int = 90,
 ) -> DataFrame:
-    """Probability that each user active in the 90 days before ``snapshot``
+    """Probability that each known user active in the 90 days before ``snapshot``
     makes no transaction in the 90 days after it.
 
     The model is trained on the same features one horizon earlier, whose
@@ -113,6 +113,8 @@ def user_churn_prediction(
     events = activity(spark, location).where(
         (F.col("role") != "p2p_received") & F.col("user_ref").isNotNull() & F.col("at").isNotNull()
     )
+    users = dimension(spark, location).where("user_id != ''").select(F.col("user_id").alias("user_ref"))
+    events = events.join(users, "user_ref", "left_semi")
     snap = dt.date.fromisoformat(snapshot)
     train = churn_features(events, snap - dt.timedelta(days=horizon_days), horizon_days)
     score = churn_features(events, snap, horizon_days)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from cowrie.jobs import AS_OF, LANDING_CUT
-from cowrie.operators.incremental import mark_value
+from cowrie.operators.incremental import mark_literal, mark_value
 from cowrie.plans import facts as FX
 from cowrie.plans.star import DIMENSION_TABLE, STAR_TABLES, StarBuilder
 from cowrie.sources.schemas import LOADER_COLUMN
@@ -129,8 +129,8 @@ def missed_rows_report(spark: SparkSession, location: str, landing_cut: str = LA
             never = landed_late.where(cursor.isNull())
             batch = landed_late.where(cursor.isNotNull())
         else:
-            never = landed_late.where(cursor.isNull() | (cursor <= F.lit(mark)))
-            batch = landed_late.where(cursor > F.lit(mark))
+            never = landed_late.where(cursor.isNull() | (cursor <= mark_literal(staged, spec.staged_cursor, mark)))
+            batch = landed_late.where(cursor > mark_literal(staged, spec.staged_cursor, mark))
         loaded_keys = (
             staged.where(F.col(LOADER_COLUMN) < cut)
             .select(spec.key)
@@ -207,7 +207,9 @@ def rerun_no_new_rows(spark: SparkSession, location: str) -> DataFrame:
     for spec in FX.FACTS:
         after = FX.without_partition(store.read(spec.table), spec)
         original = FX.without_partition(spark.read.parquet(before_versions[spec.table]), spec)
-        changed = after.exceptAll(original).count()
+        # An unchanged version holds the same files, so no row can differ.
+        same = store.current_version(spec.table) == before_versions[spec.table]
+        changed = 0 if same else after.exceptAll(original).count()
         rows.append((spec.table, before_counts[spec.table], after.count(), changed))
     schema = StructType(
         [

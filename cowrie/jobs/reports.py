@@ -22,7 +22,7 @@ FAILED_STATUS = {"lightning": "failed", "onchain": "failed", "p2p": "cancelled",
 
 def lightning_settlement_rate(spark: SparkSession, location: str) -> DataFrame:
     """Monthly Lightning settlement rate by direction."""
-    s = staged_unique(spark, location, "raw_lightning_txn").where(F.col("created_ts").isNotNull())
+    s = staged_unique(spark, location, "raw_lightning_txn", ("txn_direction_norm", "status_norm", "created_ts")).where(F.col("created_ts").isNotNull())
     status = F.col("status_norm")
     return (
         s.groupBy(month_of("created_ts").alias("month"), "txn_direction_norm")
@@ -38,7 +38,7 @@ def lightning_settlement_rate(spark: SparkSession, location: str) -> DataFrame:
 
 def lightning_settlement_latency(spark: SparkSession, location: str) -> DataFrame:
     """Monthly time from creation to settlement of settled payments."""
-    s = staged_unique(spark, location, "raw_lightning_txn").where(
+    s = staged_unique(spark, location, "raw_lightning_txn", ("status_norm", "settled_at_ts", "created_ts")).where(
         (F.col("status_norm") == "settled") & F.col("created_ts").isNotNull() & F.col("settled_at_ts").isNotNull()
     )
     micros = F.timestamp_diff("MICROSECOND", F.col("created_ts"), F.col("settled_at_ts"))
@@ -54,7 +54,7 @@ def lightning_settlement_latency(spark: SparkSession, location: str) -> DataFram
 def lightning_fee_rate(spark: SparkSession, location: str) -> DataFrame:
     """Monthly routing fees of settled outbound payments, absolute and in
     parts per million of the amount."""
-    s = staged_unique(spark, location, "raw_lightning_txn").where(
+    s = staged_unique(spark, location, "raw_lightning_txn", ("txn_direction_norm", "amount_sats_int", "fee_sats_int", "status_norm", "created_ts")).where(
         (F.col("status_norm") == "settled")
         & (F.col("txn_direction_norm") == "outbound")
         & F.col("created_ts").isNotNull()
@@ -72,7 +72,7 @@ def lightning_fee_rate(spark: SparkSession, location: str) -> DataFrame:
 def lightning_keysend_share(spark: SparkSession, location: str) -> DataFrame:
     """Monthly share of settled payments sent as keysend (unknown flags left
     out of the denominator)."""
-    s = staged_unique(spark, location, "raw_lightning_txn").where(
+    s = staged_unique(spark, location, "raw_lightning_txn", ("status_norm", "created_ts", "is_keysend_bool")).where(
         (F.col("status_norm") == "settled") & F.col("created_ts").isNotNull()
     )
     out = s.groupBy(month_of("created_ts").alias("month")).agg(
@@ -102,7 +102,7 @@ def onchain_monthly_flows(spark: SparkSession, location: str) -> DataFrame:
 def onchain_implied_price(spark: SparkSession, location: str) -> DataFrame:
     """Daily implied USD price per coin from completed BTC and ETH transfers
     recording both amount and USD value."""
-    s = staged_unique(spark, location, "raw_onchain_txn").where(
+    s = staged_unique(spark, location, "raw_onchain_txn", ("amount_num", "usd_value_num", "currency_norm", "status_norm", "created_at_ts")).where(
         (F.col("status_norm") == "completed")
         & F.col("currency_norm").isin("BTC", "ETH")
         & F.col("created_at_ts").isNotNull()
@@ -119,7 +119,7 @@ def onchain_implied_price(spark: SparkSession, location: str) -> DataFrame:
 
 def onchain_confirmation_profile(spark: SparkSession, location: str) -> DataFrame:
     """Confirmation-count buckets of on-chain transfers by network and status."""
-    s = staged_unique(spark, location, "raw_onchain_txn")
+    s = staged_unique(spark, location, "raw_onchain_txn", ("block_number", "confirmations", "status_norm", "network_norm"))
     conf = F.col("confirmations")
     bucket = (
         F.when(conf.isNull(), F.lit("none"))
@@ -163,7 +163,7 @@ def p2p_corridor_volume(spark: SparkSession, location: str) -> DataFrame:
 
 def p2p_dispute_monthly(spark: SparkSession, location: str) -> DataFrame:
     """Monthly dispute counts and rate of P2P transfers."""
-    s = staged_unique(spark, location, "raw_p2p_transactions").where(F.col("created_at_ts").isNotNull())
+    s = staged_unique(spark, location, "raw_p2p_transactions", ("created_at_ts", "dispute_status_norm")).where(F.col("created_at_ts").isNotNull())
     d = F.col("dispute_status_norm")
     out = s.groupBy(month_of("created_at_ts").alias("month")).agg(
         F.count(F.lit(1)).alias("transfers"),
@@ -177,7 +177,7 @@ def p2p_dispute_monthly(spark: SparkSession, location: str) -> DataFrame:
 
 def p2p_fee_mix(spark: SparkSession, location: str) -> DataFrame:
     """Transfer counts and fees by fee bearer and payment method."""
-    s = staged_unique(spark, location, "raw_p2p_transactions")
+    s = staged_unique(spark, location, "raw_p2p_transactions", ("fee_num", "fee_bearer_norm", "payment_method_norm"))
     return s.groupBy("fee_bearer_norm", "payment_method_norm").agg(
         F.count(F.lit(1)).alias("transfers"),
         F.sum("fee_num").alias("fee_total"),
@@ -190,7 +190,7 @@ def top_p2p_senders(spark: SparkSession, location: str, top: int = 100) -> DataF
 
     The per-sender sums are a distributed aggregation; the final ordering is
     a top-k that keeps ``top`` rows per partition before merging."""
-    s = staged_unique(spark, location, "raw_p2p_transactions").where(
+    s = staged_unique(spark, location, "raw_p2p_transactions", ("sender_id", "amount_num", "currency_norm", "status_norm")).where(
         (F.col("status_norm") == "completed")
         & (F.col("currency_norm") == "NGN")
         & F.col("sender_id").isNotNull()
@@ -214,7 +214,7 @@ def p2p_pending_aging(spark: SparkSession, location: str, as_of: str = "2025-01-
     An id counts only when every staged row of it is pending; a later
     completed or cancelled version resolves it.  Per id the last landed
     pending row gives the age and the naira amount."""
-    s = staged_unique(spark, location, "raw_p2p_transactions")
+    s = staged_unique(spark, location, "raw_p2p_transactions", ("txn_id", "amount_num", "currency_norm", "status_norm", "created_at_ts"))
     s = s.where(F.col("txn_id").isNotNull())
     all_pending = (
         s.groupBy("txn_id")
@@ -246,7 +246,7 @@ def p2p_reciprocal_pairs(spark: SparkSession, location: str) -> DataFrame:
     """Pairs of users who both sent completed transfers to each other, with
     counts and naira sums each way.  Directed pairs are aggregated first, so
     the self-join only meets one row per direction."""
-    s = staged_unique(spark, location, "raw_p2p_transactions").where(
+    s = staged_unique(spark, location, "raw_p2p_transactions", ("sender_id", "receiver_id", "amount_num", "currency_norm", "status_norm")).where(
         (F.col("status_norm") == "completed")
         & F.col("sender_id").isNotNull()
         & F.col("receiver_id").isNotNull()
@@ -272,16 +272,21 @@ def p2p_reciprocal_pairs(spark: SparkSession, location: str) -> DataFrame:
 
 
 def p2p_usd_equivalent(spark: SparkSession, location: str) -> DataFrame:
-    """P2P amounts and fees in US dollars.
+    """P2P amounts and fees in US dollars."""
+    return in_dollars(staged(spark, location, "raw_p2p_transactions"))
+
+
+def in_dollars(transfers: DataFrame) -> DataFrame:
+    """Staged P2P transfers with amount and fee in US dollars.
 
     The exchange rate is recorded as naira per US dollar.  Naira amounts are
-    divided by it; dollar and dollar-stablecoin amounts are already dollars;
-    other currencies have no dollar rate on record and stay NULL.  Each row
-    names the rule it used."""
-    s = staged(spark, location, "raw_p2p_transactions")
+    divided by it; a rate of 1 or less only says that nothing was converted, so
+    it counts as no rate.  Dollar and dollar-stablecoin amounts are already
+    dollars; other currencies have no dollar rate on record and stay NULL.  Each
+    row names the rule it used."""
     cur = F.col("currency_norm")
     rate = F.col("exchange_rate_num")
-    usable_rate = rate.isNotNull() & (rate > 0)
+    usable_rate = F.coalesce(rate > 1, F.lit(False))
     rule = (
         F.when(cur == "NGN", F.when(usable_rate, F.lit("ngn_per_usd_rate")).otherwise(F.lit("no_rate")))
         .when(cur.isin("USD", "USDT", "USDC"), F.lit("already_usd"))
@@ -289,12 +294,13 @@ def p2p_usd_equivalent(spark: SparkSession, location: str) -> DataFrame:
     )
 
     def to_usd(amount):
-        return (
-            F.when((cur == "NGN") & usable_rate, F.try_divide(amount.cast("decimal(38,18)"), rate).cast("decimal(38,18)"))
-            .when(cur.isin("USD", "USDT", "USDC"), amount)
+        # Narrow operands leave the quotient 16 decimals instead of 6.
+        quotient = F.try_divide(amount.cast("decimal(24,8)"), rate.cast("decimal(14,6)"))
+        return F.when((cur == "NGN") & usable_rate, quotient.cast("decimal(38,18)")).when(
+            cur.isin("USD", "USDT", "USDC"), amount
         )
 
-    return s.select(
+    return transfers.select(
         "txn_id", "sender_id", "receiver_id", "currency_norm", "status_norm",
         "amount_num", "fee_num", "exchange_rate_num",
         to_usd(F.col("amount_num")).alias("amount_usd"),
@@ -308,7 +314,7 @@ def p2p_usd_equivalent(spark: SparkSession, location: str) -> DataFrame:
 
 def vas_provider_performance(spark: SparkSession, location: str) -> DataFrame:
     """Success and failure rates and naira value by provider and service."""
-    s = staged_unique(spark, location, "raw_vas_transactions")
+    s = staged_unique(spark, location, "raw_vas_transactions", ("service_type_norm", "provider_norm", "amount_num", "currency_norm", "status_norm"))
     ok = F.col("status_norm") == "success"
     out = s.groupBy("provider_norm", "service_type_norm").agg(
         F.count(F.lit(1)).alias("purchases"),
@@ -324,7 +330,7 @@ def vas_provider_performance(spark: SparkSession, location: str) -> DataFrame:
 
 def vas_commission_monthly(spark: SparkSession, location: str) -> DataFrame:
     """Monthly commission on successful naira purchases by provider."""
-    s = staged_unique(spark, location, "raw_vas_transactions").where(
+    s = staged_unique(spark, location, "raw_vas_transactions", ("provider_norm", "amount_num", "currency_norm", "status_norm", "commission_num", "created_at_ts")).where(
         (F.col("status_norm") == "success") & (F.col("currency_norm") == "NGN") & F.col("created_at_ts").isNotNull()
     )
     return s.groupBy(month_of("created_at_ts").alias("month"), "provider_norm").agg(
@@ -336,7 +342,7 @@ def vas_commission_monthly(spark: SparkSession, location: str) -> DataFrame:
 
 def vas_retry_outcomes(spark: SparkSession, location: str) -> DataFrame:
     """Purchase outcomes by number of retries."""
-    s = staged_unique(spark, location, "raw_vas_transactions")
+    s = staged_unique(spark, location, "raw_vas_transactions", ("status_norm", "retry_count_int"))
     out = s.groupBy("retry_count_int").agg(
         F.count(F.lit(1)).alias("purchases"),
         count_where(F.col("status_norm") == "success").alias("succeeded"),
@@ -386,7 +392,7 @@ def kyc_verification_lag(spark: SparkSession, location: str) -> DataFrame:
 
 def user_age_bands(spark: SparkSession, location: str, as_of: str = AS_OF) -> DataFrame:
     """Distinct users by age band (on ``as_of``) and country."""
-    s = staged_unique(spark, location, "raw_users", as_of=as_of)
+    s = staged_unique(spark, location, "raw_users", ("user_id", "country_norm", "age"), as_of=as_of)
     age = F.col("age")
     band = (
         F.when(age.isNull(), F.lit("unknown"))
@@ -495,15 +501,15 @@ def activity(spark: SparkSession, location: str) -> DataFrame:
     """(user reference, role, creation time) of every transaction after
     dropping exact repeated raw rows."""
     refs = []
-    for name, role, col, ts in (
-        ("raw_lightning_txn", "lightning", "user_id", "created_ts"),
-        ("raw_onchain_txn", "onchain", "user_id", "created_at_ts"),
-        ("raw_vas_transactions", "vas", "user_id", "created_at_ts"),
-        ("raw_p2p_transactions", "p2p_sent", "sender_id", "created_at_ts"),
-        ("raw_p2p_transactions", "p2p_received", "receiver_id", "created_at_ts"),
+    for name, at, roles in (
+        ("raw_lightning_txn", "created_ts", {"lightning": "user_id"}),
+        ("raw_onchain_txn", "created_at_ts", {"onchain": "user_id"}),
+        ("raw_vas_transactions", "created_at_ts", {"vas": "user_id"}),
+        ("raw_p2p_transactions", "created_at_ts", {"p2p_sent": "sender_id", "p2p_received": "receiver_id"}),
     ):
-        s = staged_unique(spark, location, name)
-        refs.append(s.select(F.col(col).alias("user_ref"), F.lit(role).alias("role"), F.col(ts).alias("at")))
+        s = staged_unique(spark, location, name, (at, *roles.values()))
+        parties = [F.struct(F.col(c).alias("user_ref"), F.lit(role).alias("role")) for role, c in roles.items()]
+        refs.append(s.select(F.explode(F.array(*parties)).alias("party"), F.col(at).alias("at")).select("party.*", "at"))
     out = refs[0]
     for r in refs[1:]:
         out = out.unionByName(r)
@@ -612,7 +618,7 @@ def route_hint_fees(spark: SparkSession, location: str) -> DataFrame:
     ``route_hints`` is JSON text passed through staging unparsed; it is read
     here with ``from_json`` (JVM side).  Text that is not a JSON list of hints
     is skipped.  Exact repeated raw rows are dropped first."""
-    s = staged_unique(spark, location, "raw_lightning_txn").where(F.col("route_hints").isNotNull())
+    s = staged_unique(spark, location, "raw_lightning_txn", ("lightning_id", "route_hints")).where(F.col("route_hints").isNotNull())
     hints = s.select(
         "lightning_id", F.explode(F.from_json("route_hints", ROUTE_HINTS_SCHEMA)).alias("h")
     ).where(F.col("h.node").isNotNull())
@@ -633,7 +639,7 @@ def vas_error_breakdown(spark: SparkSession, location: str) -> DataFrame:
     The response code is the ``code`` field of a JSON ``api_response``;
     responses that are HTML pages count as ``html`` and anything else
     unreadable as ``unparsed``.  Exact repeated raw rows are dropped first."""
-    s = staged_unique(spark, location, "raw_vas_transactions").where(F.col("status_norm") == "failed")
+    s = staged_unique(spark, location, "raw_vas_transactions", ("provider_norm", "amount_num", "currency_norm", "status_norm", "error_message", "api_response")).where(F.col("status_norm") == "failed")
     response = F.col("api_response")
     code = (
         F.when(response.isNull(), F.lit(None).cast("string"))

@@ -15,22 +15,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from cowrie.operators.joins import (
-    DEFAULT_HOT_ROWS,
-    DEFAULT_MAX_HOT_KEYS,
-    DEFAULT_SALT_BUCKETS,
-    HOT_ROWS_CONF,
-    MAX_HOT_KEYS_CONF,
-    SALT_BUCKETS_CONF,
-    hot_keys,
-)
-
-
-def high_water_mark(target: DataFrame, cursor: str) -> Column:
-    """The greatest non-NULL ``cursor`` of the target, as a scalar subquery
-    (NULL for an empty target)."""
-    return target.select(F.max(cursor)).scalar()
+from pyspark.sql.types import TimestampNTZType
 
 
 def mark_value(target: DataFrame, cursor: str) -> dt.datetime | None:
@@ -39,61 +24,28 @@ def mark_value(target: DataFrame, cursor: str) -> dt.datetime | None:
     return target.agg(F.max(cursor).alias("m")).first()["m"]
 
 
+def mark_literal(df: DataFrame, cursor: str, mark) -> Column:
+    """``mark`` as a literal of the cursor's own type.  A mark without a time zone
+    must not pass through the session's."""
+    if isinstance(df.schema[cursor].dataType, TimestampNTZType):
+        return F.lit(str(mark)).cast(TimestampNTZType())
+    return F.lit(mark)
+
+
 def newer_than(df: DataFrame, cursor: str, mark) -> DataFrame:
     """Rows created strictly after ``mark``.  With no mark (an empty target or
     one whose cursors are all NULL) every row with a non-NULL cursor passes."""
     if mark is None:
         return df.where(F.col(cursor).isNotNull())
-    return df.where(F.col(cursor) > F.lit(mark))
+    return df.where(F.col(cursor) > mark_literal(df, cursor, mark))
 
 
-def upsert(
-    target: DataFrame,
-    batch: DataFrame,
-    key: str,
-    hot_rows: int | None = None,
-    salt_buckets: int | None = None,
-    max_hot_keys: int | None = None,
-) -> DataFrame:
+def upsert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Delete target rows whose key occurs in the batch, then append the batch.
 
     NULL keys never match, so target rows with a NULL key always survive and
     batch rows with a NULL key are always inserted; duplicates inside the batch
-    all survive.
-
-    The delete is an anti-join on the key.  Target rows of hot keys (as in
-    :func:`cowrie.operators.joins.enrich`, counted on the key column only) and
-    of NULL keys are spread over random buckets, and the distinct batch keys
-    that are hot are repeated once per bucket, so no single task receives all
-    rows of one key."""
-    conf = target.sparkSession.conf
-    hot_rows = hot_rows if hot_rows is not None else int(conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
-    buckets = salt_buckets if salt_buckets is not None else int(conf.get(SALT_BUCKETS_CONF, str(DEFAULT_SALT_BUCKETS)))
-    max_keys = max_hot_keys if max_hot_keys is not None else int(conf.get(MAX_HOT_KEYS_CONF, str(DEFAULT_MAX_HOT_KEYS)))
-
-    hot = F.broadcast(hot_keys(target, key, hot_rows, max_keys))
-    k = F.col(key)
-    spread = F.floor(F.rand() * F.lit(buckets)).cast("int")
-    salted_target = (
-        target.join(hot, k == F.col("_hot_key"), "left")
-        .withColumn("_target_salt", F.when(F.col("_is_hot") | k.isNull(), spread).otherwise(F.lit(0)))
-        .drop("_hot_key", "_is_hot")
-    )
-    batch_keys = (
-        batch.select(F.col(key).alias("_batch_key"))
-        .where(F.col("_batch_key").isNotNull())
-        .distinct()
-        .join(hot, F.col("_batch_key") == F.col("_hot_key"), "left")
-        .select(
-            "_batch_key",
-            F.explode(
-                F.when(F.col("_is_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-            ).alias("_batch_salt"),
-        )
-    )
-    kept = salted_target.join(
-        batch_keys,
-        (k == F.col("_batch_key")) & (F.col("_target_salt") == F.col("_batch_salt")),
-        "left_anti",
-    ).drop("_target_salt")
+    all survive.  The delete is a plain anti-join, whose large target partitions
+    adaptive execution can split."""
+    kept = target.join(batch.select(key), key, "left_anti").select(*target.columns)
     return kept.unionByName(batch.select(*target.columns))

@@ -1,28 +1,4 @@
-"""Skew-aware enrichment join.
-
-Transactions are enriched from the user dimension with a left outer equi-join
-on the user reference.  Payment data is heavily skewed: one merchant account
-can own a large share of all payments, and NULL references pile up too.  A
-plain sort-merge join sends every row of such a key to one task.
-
-:func:`enrich` therefore
-
-1. finds the *hot* references (at least ``hot_rows`` rows) with a partially
-   aggregated count over the reference column only.  At most ``max_hot_keys``
-   of them are kept (the largest), so the set has a proven size bound and is
-   safe to broadcast;
-2. spreads the transaction rows of hot references, and of NULL references,
-   over ``salt_buckets`` random buckets;
-3. replicates only the dimension rows of hot references once per bucket;
-4. joins on (reference, bucket).
-
-Every transaction row meets all dimension copies of its reference in
-whichever bucket it lands, so the result equals the plain left join.  Rows of
-references beyond the hot set still join exactly, only without the spread.
-The dimension side is never forcibly broadcast: its size grows with the user
-base, so the choice is left to the adaptive planner, which switches to a
-broadcast at run time only when the measured size is below its threshold.
-"""
+"""Enrichment of transactions with user attributes."""
 
 from __future__ import annotations
 
@@ -31,86 +7,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_ROWS_CONF = "spark.cowrie.skew.hotKeyRows"
-SALT_BUCKETS_CONF = "spark.cowrie.skew.saltBuckets"
-MAX_HOT_KEYS_CONF = "spark.cowrie.skew.maxHotKeys"
-
-DEFAULT_HOT_ROWS = 1_000_000
-DEFAULT_SALT_BUCKETS = 64
-DEFAULT_MAX_HOT_KEYS = 10_000
-
-
-def _conf_int(df: DataFrame, name: str, default: int) -> int:
-    return int(df.sparkSession.conf.get(name, str(default)))
-
 
-def hot_keys(df: DataFrame, key: str, hot_rows: int, max_hot_keys: int) -> DataFrame:
-    """Non-NULL values of ``key`` with at least ``hot_rows`` rows, largest
-    first, at most ``max_hot_keys`` of them, as a one-column DataFrame."""
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        counts.where(F.col("_n") >= F.lit(hot_rows))
-        .orderBy(F.col("_n").desc())
-        .limit(max_hot_keys)
-        .select(F.col(key).alias("_hot_key"), F.lit(True).alias("_is_hot"))
-    )
-
-
-def enrich(
-    facts: DataFrame,
-    dim: DataFrame,
-    fact_key: str,
-    dim_key: str,
-    attributes: Mapping[str, str],
-    hot_rows: int | None = None,
-    salt_buckets: int | None = None,
-    max_hot_keys: int | None = None,
-    hot_from: DataFrame | None = None,
-) -> DataFrame:
+def enrich(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, attributes: Mapping[str, str]) -> DataFrame:
     """Left outer join ``facts`` to ``dim`` on ``fact_key = dim_key`` and add
     the dimension columns named in ``attributes`` (output name -> dimension
     column).  Unknown and NULL references keep their row with NULL
     attributes; a reference present k times in the dimension gives k rows.
 
-    ``hot_from`` is the frame whose ``fact_key`` counts decide the hot set
-    (default ``facts``); pass the frame before an earlier join so that the
-    count does not recompute that join.
-
-    The random salt is not deterministic, so Catalyst will not push filters
-    written after this join below it: filter the transactions first."""
-    hot_rows = hot_rows if hot_rows is not None else _conf_int(facts, HOT_ROWS_CONF, DEFAULT_HOT_ROWS)
-    buckets = salt_buckets if salt_buckets is not None else _conf_int(facts, SALT_BUCKETS_CONF, DEFAULT_SALT_BUCKETS)
-    max_keys = max_hot_keys if max_hot_keys is not None else _conf_int(facts, MAX_HOT_KEYS_CONF, DEFAULT_MAX_HOT_KEYS)
-
-    hot = F.broadcast(hot_keys(hot_from if hot_from is not None else facts, fact_key, hot_rows, max_keys))
-    fk = F.col(fact_key)
-
-    spread = F.floor(F.rand() * F.lit(buckets)).cast("int")
-    salted_facts = (
-        facts.join(hot, fk == F.col("_hot_key"), "left")
-        .withColumn("_salt", F.when(F.col("_is_hot") | fk.isNull(), spread).otherwise(F.lit(0)))
-        .drop("_hot_key", "_is_hot")
-    )
-
-    dim_side = dim.select(
-        F.col(dim_key).alias("_dim_key"), *[F.col(src).alias(out) for out, src in attributes.items()]
-    )
-    replicated_dim = (
-        dim_side.join(hot, F.col("_dim_key") == F.col("_hot_key"), "left")
-        .withColumn(
-            "_dim_salt",
-            F.explode(
-                F.when(F.col("_is_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(
-                    F.array(F.lit(0))
-                )
-            ),
-        )
-        .drop("_hot_key", "_is_hot")
-    )
-
-    joined = salted_facts.join(
-        replicated_dim,
-        (fk == F.col("_dim_key")) & (F.col("_salt") == F.col("_dim_salt")),
-        "left",
-    )
-    return joined.drop("_salt", "_dim_salt", "_dim_key")
+    Both sides are plain exchanges, so adaptive execution splits the partitions
+    of busy accounts and of NULL references over several tasks."""
+    side = dim.select(F.col(dim_key).alias("_dim_key"), *[F.col(src).alias(out) for out, src in attributes.items()])
+    return facts.join(side, F.col(fact_key) == F.col("_dim_key"), "left").drop("_dim_key")

@@ -93,7 +93,7 @@ def _renamed(staged: DataFrame, renames: dict[str, str]) -> DataFrame:
     return staged.select(*[F.col(c).alias(renames.get(c, c)) for c in staged.columns])
 
 
-def lightning_fact(staged: DataFrame, dim: DataFrame, carry: tuple[str, ...] = (), **skew) -> DataFrame:
+def lightning_fact(staged: DataFrame, dim: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     renamed = _renamed(
         staged,
         {
@@ -105,10 +105,10 @@ def lightning_fact(staged: DataFrame, dim: DataFrame, carry: tuple[str, ...] = (
             "is_keysend_bool": "is_keysend",
         },
     )
-    return enrich(renamed, dim, "user_id", "user_id", USER_ATTRIBUTES, **skew).select(*LIGHTNING.columns, *carry)
+    return enrich(renamed, dim, "user_id", "user_id", USER_ATTRIBUTES).select(*LIGHTNING.columns, *carry)
 
 
-def onchain_fact(staged: DataFrame, dim: DataFrame, carry: tuple[str, ...] = (), **skew) -> DataFrame:
+def onchain_fact(staged: DataFrame, dim: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     renamed = _renamed(
         staged,
         {
@@ -122,10 +122,10 @@ def onchain_fact(staged: DataFrame, dim: DataFrame, carry: tuple[str, ...] = (),
             "completed_date_ts": "completed_date",
         },
     )
-    return enrich(renamed, dim, "user_id", "user_id", USER_ATTRIBUTES, **skew).select(*ONCHAIN.columns, *carry)
+    return enrich(renamed, dim, "user_id", "user_id", USER_ATTRIBUTES).select(*ONCHAIN.columns, *carry)
 
 
-def p2p_fact(staged: DataFrame, dim: DataFrame, carry: tuple[str, ...] = (), **skew) -> DataFrame:
+def p2p_fact(staged: DataFrame, dim: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     renamed = staged.select(
         "txn_id",
         "sender_id",
@@ -140,16 +140,16 @@ def p2p_fact(staged: DataFrame, dim: DataFrame, carry: tuple[str, ...] = (), **s
     )
     with_sender = enrich(
         renamed, dim, "sender_id", "user_id",
-        {"sender_username": "username", "sender_country": "country"}, **skew,
+        {"sender_username": "username", "sender_country": "country"},
     )
     with_both = enrich(
         with_sender, dim, "receiver_id", "user_id",
-        {"receiver_username": "username", "receiver_country": "country"}, hot_from=renamed, **skew,
+        {"receiver_username": "username", "receiver_country": "country"},
     )
     return with_both.select(*P2P.columns, *carry)
 
 
-def vas_fact(staged: DataFrame, dim: DataFrame, carry: tuple[str, ...] = (), **skew) -> DataFrame:
+def vas_fact(staged: DataFrame, dim: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     renamed = _renamed(
         staged,
         {
@@ -165,7 +165,7 @@ def vas_fact(staged: DataFrame, dim: DataFrame, carry: tuple[str, ...] = (), **s
             "created_at_ts": "created_at",
         },
     )
-    return enrich(renamed, dim, "user_id", "user_id", USER_ATTRIBUTES, **skew).select(*VAS.columns, *carry)
+    return enrich(renamed, dim, "user_id", "user_id", USER_ATTRIBUTES).select(*VAS.columns, *carry)
 
 
 BUILDERS = {

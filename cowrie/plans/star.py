@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,15 +42,13 @@ class StarBuilder:
 
     ``landed_before`` replays the landing tables as they stood at a moment
     (rows with ``ingested_at`` earlier than it), which is how a past state is
-    rebuilt for backfills and reconciliation.  ``skew`` passes tuning options
-    to the enrichment joins."""
+    rebuilt for backfills and reconciliation."""
 
     spark: SparkSession
     raw_location: str
     store: TableStore
     as_of: dt.date | str
     landed_before: dt.datetime | str | None = None
-    skew: dict = field(default_factory=dict)
 
     def raw(self, name: str) -> DataFrame:
         df = read_source(self.spark, self.raw_location, name)
@@ -73,7 +71,7 @@ class StarBuilder:
 
     # -- facts -------------------------------------------------------------
     def first_build(self, spec: FX.FactSpec, dim: DataFrame) -> DataFrame:
-        return FX.BUILDERS[spec.table](self.staged(spec.source), dim, **self.skew)
+        return FX.BUILDERS[spec.table](self.staged(spec.source), dim)
 
     def load_fact(
         self,
@@ -94,7 +92,7 @@ class StarBuilder:
         batch_staged = newer_than(self.staged(spec.source), spec.staged_cursor, mark)
         if batch_staged.isEmpty():
             return "unchanged"
-        batch = FX.BUILDERS[spec.table](batch_staged, dim, **self.skew)
+        batch = FX.BUILDERS[spec.table](batch_staged, dim)
         merged = upsert(FX.without_partition(previous, spec), batch, spec.key)
         self.store.write(FX.with_partition(merged, spec), spec.table, [FX.PARTITION_COLUMN])
         return "incremental"
@@ -148,10 +146,19 @@ class StarBuilder:
     # -- month backfill ----------------------------------------------------
     def rebuild_month(self, spec: FX.FactSpec, month: str, dim: DataFrame) -> None:
         """Replace one creation month of a stored fact with a fresh first build
-        of that month's staged rows; other month partitions are not touched."""
+        of that month's staged rows; other months keep their rows.
+
+        If the month has no rows any more, there is nothing to swap its partition
+        for, and the other months are written as a new version."""
         start = F.lit(f"{month}-01").cast("date")
         staged = self.staged(spec.source)
         in_month = F.trunc(F.col(spec.staged_cursor).cast("date"), "month") == start
-        fresh = FX.BUILDERS[spec.table](staged.where(in_month), dim, **self.skew)
+        staged = staged.where(in_month)
+        if staged.isEmpty():
+            rest = self.read_fact(spec).where(
+                F.col(spec.cursor).isNull() | (F.trunc(F.col(spec.cursor).cast("date"), "month") != start)
+            )
+            self.store.write(FX.with_partition(rest, spec), spec.table, [FX.PARTITION_COLUMN])
+            return
+        fresh = FX.BUILDERS[spec.table](staged, dim)
         self.store.replace_partitions(FX.with_partition(fresh, spec), spec.table, [FX.PARTITION_COLUMN])
-

@@ -19,12 +19,16 @@ owner of the storage.
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SUCCESS_MARKER = "_SUCCESS"
+#: Holds a version's schema, which a version without rows has no other place for.
+SCHEMA_FILE = "_schema.json"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -45,6 +49,30 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(jpath)]
 
 
+def version_number(version: str) -> int:
+    """The number in a version folder's name ``v<number>-<token>``."""
+    return int(version[1:].partition("-")[0])
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, jpath = _fs(spark, path)
+    stream = fs.create(jpath, True)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if there is none."""
+    if not path_exists(spark, path):
+        return None
+    fs, jpath = _fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def remove_marker(spark: SparkSession, folder: str) -> None:
     """Delete the success marker of a folder this process just wrote (used to
     rehearse an interrupted write)."""
@@ -99,7 +127,8 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def _versions(self, name: str) -> list[str]:
-        return sorted(v for v in list_dir(self.spark, self.table_dir(name)) if v.startswith("v"))
+        found = [v for v in list_dir(self.spark, self.table_dir(name)) if v.startswith("v")]
+        return sorted(found, key=lambda v: (version_number(v), v))
 
     def current_version(self, name: str) -> str | None:
         """Path of the newest complete version, or None if there is none."""
@@ -116,11 +145,15 @@ class TableStore:
         folder = self.current_version(name)
         if folder is None:
             return None
-        return self.spark.read.parquet(folder)
+        schema = read_text(self.spark, f"{folder}/{SCHEMA_FILE}")
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(StructType.fromJson(json.loads(schema)))
+        return reader.parquet(folder)
 
     def new_version_path(self, name: str) -> str:
         versions = self._versions(name)
-        seq = int(versions[-1][1:7]) + 1 if versions else 1
+        seq = version_number(versions[-1]) + 1 if versions else 1
         return f"{self.table_dir(name)}/v{seq:06d}-{uuid.uuid4().hex[:8]}"
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
@@ -131,6 +164,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        write_text(self.spark, f"{path}/{SCHEMA_FILE}", df.schema.json())
         return path
 
     def replace_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> str:

@@ -1,9 +1,13 @@
 """Table-store behaviour of the loads: versions, partial writes, backfills."""
 
 import os
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
+from cowrie.jobs.reports import in_dollars
+from cowrie.operators.incremental import mark_value, newer_than
 from cowrie.plans import facts as FX
 from cowrie.plans.star import StarBuilder
 from cowrie.sources.tables import TableStore, new_run_dir, remove_marker
@@ -85,3 +89,63 @@ def test_schema_validation_reports_and_stops(spark, sf_small):
     with pytest.raises(MissingColumnsError):
         validate_raw_tables(spark, landing, stop_on_missing=True)
     assert validate_raw_tables(spark, sf_small).count() == 0
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Africa/Lagos", "America/Sao_Paulo", "Asia/Tokyo"])
+def test_timestamp_mark_ignores_the_session_zone(spark, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        at = "SELECT timestamp_ntz'2024-03-01 {}' AS at"
+        target = spark.sql(at.format("12:00:00"))
+        rows = spark.sql(" UNION ALL ".join(at.format(t) for t in ("10:30:00", "12:00:00", "12:00:01", "12:30:00")))
+        newer = newer_than(rows, "at", mark_value(target, "at"))
+        assert sorted(str(r.at)[11:] for r in newer.collect()) == ["12:00:01", "12:30:00"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_load_after_an_empty_first_build(spark, sf_small):
+    store = TableStore(spark, new_run_dir(spark, "empty-first"))
+    StarBuilder(spark, sf_small, store, as_of="2025-01-01", landed_before="1990-01-01 00:00:00").run(facts=(FX.VAS,))
+    builder = StarBuilder(spark, sf_small, store, as_of="2025-01-01")
+    assert builder.read_fact(FX.VAS).count() == 0
+    assert builder.run(facts=(FX.VAS,))[FX.VAS.table] == "incremental"
+    staged = builder.staged(FX.VAS.source).where(F.col(FX.VAS.staged_cursor).isNotNull())
+    assert builder.read_fact(FX.VAS).select("vas_id").distinct().count() == staged.select("vas_id").distinct().count()
+
+
+def test_versions_are_ordered_by_number(spark):
+    store = TableStore(spark, new_run_dir(spark, "numbers"))
+    for number in (999_998, 999_999, 1_000_000, 1_000_001):
+        spark.range(1).select(F.lit(number).alias("n")).write.parquet(f"{store.table_dir('t')}/v{number:06d}-batch")
+    assert store.read("t").first().n == 1_000_001
+    assert "/v1000002-" in store.new_version_path("t")
+
+
+def test_backfill_of_a_month_without_rows_removes_the_old_ones(spark, sf_small):
+    store = TableStore(spark, new_run_dir(spark, "vanished"))
+    builder = StarBuilder(spark, sf_small, store, as_of="2025-01-01")
+    builder.run(facts=(FX.VAS,))
+    month = F.date_format("created_at", "yyyy-MM")
+    before = {r[0]: r[1] for r in builder.read_fact(FX.VAS).groupBy(month).count().collect()}
+    assert before["2024-03"] > 0
+    emptied = StarBuilder(spark, sf_small, store, as_of="2025-01-01", landed_before="1990-01-01 00:00:00")
+    emptied.rebuild_month(FX.VAS, "2024-03", store.read("dim_user"))
+    after = {r[0]: r[1] for r in builder.read_fact(FX.VAS).groupBy(month).count().collect()}
+    del before["2024-03"]
+    assert after == before
+
+
+def test_dollar_amounts(spark):
+    rows = spark.sql(
+        """SELECT id AS txn_id, 's' AS sender_id, 'r' AS receiver_id, cur AS currency_norm, 'completed' AS status_norm,
+        cast(amount AS decimal(38,18)) AS amount_num, cast(1 AS decimal(38,18)) AS fee_num,
+        cast(rate AS decimal(38,18)) AS exchange_rate_num, timestamp_ntz'2024-01-01' AS created_at_ts
+        FROM VALUES (1, 'NGN', 1000, 1500), (2, 'NGN', 1000, 1), (3, 'USDT', 7, 1), (4, 'GHS', 7, 12), (5, 'NGN', 5, NULL)
+        AS t(id, cur, amount, rate)"""
+    )
+    got = {r.txn_id: (r.conversion, r.amount_usd) for r in in_dollars(rows).collect()}
+    assert got[1][0] == "ngn_per_usd_rate" and abs(got[1][1] - Decimal(2) / 3) < Decimal("1e-15")
+    assert got[2] == ("no_rate", None) and got[5] == ("no_rate", None)
+    assert got[3] == ("already_usd", 7) and got[4] == ("unsupported_currency", None)

@@ -44,7 +44,7 @@ def test_self_transfer_pairs_every_copy(spark):
     assert p2p_fact(staged, dim).count() == 4
 
 
-def test_salted_enrich_equals_plain_join(spark):
+def test_enrich_of_busy_and_missing_references(spark):
     rng = random.Random(7)
     # Made-up skewed references: one hot merchant, many NULLs, a long tail.
     refs = ["HOT"] * 400 + [None] * 200 + [f"U{rng.randint(0, 50)}" for _ in range(400)]
@@ -54,7 +54,7 @@ def test_salted_enrich_equals_plain_join(spark):
     plain = facts.join(dim.withColumnRenamed("user_id", "k"), facts.user_id == F.col("k"), "left").select(
         "txn", "user_id", "username"
     )
-    salted = enrich(facts, dim, "user_id", "user_id", {"username": "username"}, hot_rows=100, salt_buckets=8)
+    salted = enrich(facts, dim, "user_id", "user_id", {"username": "username"})
     assert bag(salted.fillna("~")) == bag(plain.fillna("~"))
     assert salted.count() == 400 * 2 + 200 + 400
 
@@ -77,9 +77,6 @@ def test_incremental_scenario(spark):
     # A repeat run over the same source changes nothing.
     again = upsert(result, newer_than(source, "c", mark_value(result, "c")), "k")
     assert bag(again.fillna("~", ["k"])) == bag(result.fillna("~", ["k"]))
-    # Salting hot and NULL keys does not change the result.
-    salted = upsert(target, batch, "k", hot_rows=1, salt_buckets=4)
-    assert bag(salted.fillna("~", ["k"])) == bag(result.fillna("~", ["k"]))
     # An empty target takes every source row with a cursor.
     empty = spark.createDataFrame([], schema)
     assert newer_than(source, "c", mark_value(empty, "c")).count() == 6
@@ -90,7 +87,7 @@ def test_upsert_with_a_hot_repeated_key(spark):
     rows = [("hot", i) for i in range(300)] + [(None, i) for i in range(50)] + [(f"k{i}", i) for i in range(50)]
     target = spark.createDataFrame(rows, "k string, c int")
     batch = spark.createDataFrame([("hot", 1000), ("k3", 1001), ("new", 1002)], "k string, c int")
-    out = upsert(target, batch, "k", hot_rows=100, salt_buckets=8)
+    out = upsert(target, batch, "k")
     got = out.groupBy("k").count().fillna("~", ["k"])
     counts = {r.k: r["count"] for r in got.collect()}
     assert counts["hot"] == 1 and counts["k3"] == 1 and counts["new"] == 1 and counts["~"] == 50

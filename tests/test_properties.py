@@ -184,5 +184,5 @@ def test_upsert_matches_python(spark, target_rows, batch_rows):
     batch = spark.createDataFrame(batch_rows, schema)
     batch_keys = {k for k, _ in batch_rows if k is not None}
     want = sorted(repr(r) for r in [r for r in target_rows if r[0] is None or r[0] not in batch_keys] + list(batch_rows))
-    got = sorted(repr(tuple(r)) for r in upsert(target, batch, "k", hot_rows=2, salt_buckets=3).collect())
+    got = sorted(repr(tuple(r)) for r in upsert(target, batch, "k").collect())
     assert got == want
