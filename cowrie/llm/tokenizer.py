@@ -141,10 +141,20 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
-@F.pandas_udf(T.StringType())
-def ids_digest(ids: pd.Series) -> pd.Series:
-    """SHA-256 of the decimal ids joined by commas."""
-    return pd.Series([hashlib.sha256(",".join(map(str, i.tolist())).encode()).hexdigest() for i in ids])
+def digester(ranks_path: str):
+    """A column function from token ids to their number, the SHA-256 of the
+    decimal ids joined by commas, and that of the bytes they decode to."""
+    tokens = {rank: token for token, rank in read_ranks(ranks_path).items()}
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digest(ids: pd.Series) -> pd.DataFrame:
+        rows = []
+        for row in map(np.ndarray.tolist, ids):
+            listed, decoded = ",".join(map(str, row)).encode(), b"".join(map(tokens.__getitem__, row))
+            rows.append((len(row), hashlib.sha256(listed).hexdigest(), hashlib.sha256(decoded).hexdigest()))
+        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return digest
 
 
 def default_ranks() -> str:
@@ -157,10 +167,7 @@ def token_digests(spark: SparkSession, location: str, ranks_path: str | None = N
     the number of tokens and the SHA-256 of its ids and of its decoded bytes,
     for comparing corpora and tokenizer releases without storing the tokens."""
     ranks_path = ranks_path or default_ranks()
-    encoded = encode_documents(read_table(spark, location, "documents"), ranks_path)
-    return encoded.select(
-        "doc_id",
-        "n_tokens",
-        ids_digest("token_ids").alias("ids_sha256"),
-        F.sha2(decoder(ranks_path)("token_ids"), 256).alias("decoded_sha256"),
-    )
+    docs = read_table(spark, location, "documents")
+    # One function takes all digests, so that each text is encoded only once.
+    digests = digester(ranks_path)(encoder(ranks_path)("text"))
+    return docs.select("doc_id", digests.alias("digests")).select("doc_id", "digests.*")
