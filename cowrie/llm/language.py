@@ -39,6 +39,8 @@ class ContextTrees:
 
     def __init__(self, texts: dict[str, Iterable[str]]):
         self.languages = sorted(texts)
+        if not texts:
+            return
         samples = [np.frombuffer("\n".join(texts[x]).encode("utf-8", "replace"), np.uint8) for x in self.languages]
         samples = [np.concatenate([np.full(ORDER, 10, np.uint8), s]) for s in samples]
         self.child = np.zeros((2, 256), np.int32)

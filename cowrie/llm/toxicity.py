@@ -97,9 +97,9 @@ def learn(docs: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOC
         for value in (1, 0)
     ]
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("binary")
     def features(texts: pd.Series) -> pd.Series:
-        return pd.Series([ngrams(t) for t in texts], dtype=object)
+        return pd.Series([ngrams(t).tobytes() for t in texts], dtype=object)
 
     # The right side has at most two samples' rows, so broadcasting it is safe.
     rows = (
@@ -109,7 +109,10 @@ def learn(docs: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOC
         .select("toxic", features("text").alias("ngrams"))
         .toPandas()
     )
-    return ToxicityModel(*(rows.loc[rows["toxic"] == value, "ngrams"].tolist() for value in (1, 0)))
+    toxic, other = (
+        [np.frombuffer(packed, np.int32) for packed in rows.loc[rows["toxic"] == value, "ngrams"]] for value in (1, 0)
+    )
+    return ToxicityModel(toxic, other)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
