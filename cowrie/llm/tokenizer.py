@@ -31,7 +31,7 @@ from cowrie.llm.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Encoded pieces and compatible pairs that one task remembers.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 19
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -145,12 +145,13 @@ def digester(ranks_path: str):
     """A column function from token ids to their number, the SHA-256 of the
     decimal ids joined by commas, and that of the bytes they decode to."""
     tokens = {rank: token for token, rank in read_ranks(ranks_path).items()}
+    decimals = {rank: str(rank) for rank in tokens}
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digest(ids: pd.Series) -> pd.DataFrame:
         rows = []
         for row in map(np.ndarray.tolist, ids):
-            listed, decoded = ",".join(map(str, row)).encode(), b"".join(map(tokens.__getitem__, row))
+            listed, decoded = ",".join(map(decimals.__getitem__, row)).encode(), b"".join(map(tokens.__getitem__, row))
             rows.append((len(row), hashlib.sha256(listed).hexdigest(), hashlib.sha256(decoded).hexdigest()))
         return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 

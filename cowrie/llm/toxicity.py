@@ -31,18 +31,23 @@ MIN_TEXTS, MIN_RATIO = 10, 1.5
 PENALTY, STEPS = 1.0, 1000
 
 
-def ngrams(text: str | None) -> np.ndarray:
-    """Sorted buckets of the n-grams in a text, lower-cased and with a space at
-    either end.  NULL counts as empty."""
+def buckets(text: str | None) -> np.ndarray:
+    """Buckets of all n-grams in a text, lower-cased and with a space at either
+    end.  NULL counts as empty."""
     raw = np.frombuffer(f" {(text or '').lower()} ".encode("utf-8", "replace"), np.uint8).astype(np.uint64)
-    present = np.zeros(1 << BUCKET_BITS, dtype=bool)
+    found = []
     for size in SIZES:
         count = max(len(raw) - size + 1, 0)
         code = np.zeros(count, np.uint64)
         for i in range(size):
             code = (code << np.uint64(8)) | raw[i : i + count]
-        present[(code ^ np.uint64(size)) * MIXER >> np.uint64(64 - BUCKET_BITS)] = True
-    return np.flatnonzero(present).astype(np.int32)
+        found.append((code ^ np.uint64(size)) * MIXER >> np.uint64(64 - BUCKET_BITS))
+    return np.concatenate(found).astype(np.int32)
+
+
+def ngrams(text: str | None) -> np.ndarray:
+    """The distinct buckets of a text."""
+    return np.unique(buckets(text))
 
 
 class ToxicityModel:
@@ -83,7 +88,9 @@ class ToxicityModel:
         return weight, bias
 
     def score(self, text: str | None) -> float:
-        return float(1 / (1 + np.exp(-np.clip(self.weights[ngrams(text)].sum() + self.bias, -500, 500))))
+        found = buckets(text)
+        weighty = np.unique(found[self.weights[found] != 0])
+        return float(1 / (1 + np.exp(-np.clip(self.weights[weighty].sum() + self.bias, -500, 500))))
 
 
 def learn(docs: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
