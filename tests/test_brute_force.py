@@ -139,7 +139,7 @@ def _auc(labels, scores):
 
 def test_failure_classifier_beats_provider_rate(spark, sf_mid):
     scored = pdf(learning.vas_failure_classifier(spark, sf_mid))
-    s = pdf(staged_unique(spark, sf_mid, "raw_vas_transactions").select("vas_id", "provider_norm", "status_norm", "created_at_ts"))
+    s = pdf(staged_unique(spark, sf_mid, "raw_vas_transactions", ("vas_id", "provider_norm", "status_norm", "created_at_ts")))
     s = s[s.status_norm.isin(["success", "failed"]) & s.created_at_ts.notna()]
     s["label"] = (s.status_norm == "failed").astype(int)
     train = s[s.created_at_ts < pd.Timestamp("2024-07-01")]
@@ -172,7 +172,7 @@ def test_latest_user_and_history(spark, sf_mid):
 
 
 def test_pending_aging_matches_pandas(spark, sf_mid):
-    s = pdf(staged_unique(spark, sf_mid, "raw_p2p_transactions").select("txn_id", "status_norm", "created_at_ts", "amount_num", "currency_norm"))
+    s = pdf(staged_unique(spark, sf_mid, "raw_p2p_transactions", ("txn_id", "status_norm", "created_at_ts", "amount_num", "currency_norm")))
     s = s[s.txn_id.notna()]
     all_pending = s.groupby("txn_id").status_norm.apply(lambda x: (x == "pending").all())
     c = s[s.txn_id.isin(all_pending[all_pending].index) & s.created_at_ts.notna() & (s.created_at_ts < pd.Timestamp("2025-01-01"))]
