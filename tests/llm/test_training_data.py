@@ -180,6 +180,38 @@ def test_repeated_lines(spark):
     assert got == {1: (texts[0], 0), 2: (f"{b}\nshort line", 1), 3: (f"{c}\nshort line", 1), 4: (None, 0), 5: ("", 0), 6: ("", 1)}
 
 
+def edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_line_groups_match_all_pairs(spark):
+    rng = random.Random(8)
+    texts = [prose(rng, 150) for _ in range(6)]
+    for text in texts[:3]:
+        # Chains, in which each line has one word more changed than the last.
+        words = text.split()
+        for i in range(12):
+            words[12 * i] = prose(rng, 1)
+            texts.append(" ".join(words))
+    rows = lines.fingerprints(lines.document_lines(documents(spark, texts)))
+    codes = {r.doc_id - 1: (r.key, r.fp) for r in rows.collect()}
+    pairs = [
+        (i, j) for i in range(len(texts)) for j in range(i)
+        if ((codes[i][1] ^ codes[j][1]) % (1 << 64)).bit_count() <= 3
+        and edits(texts[i], texts[j]) <= int(max(len(texts[i]), len(texts[j])) * 0.2)
+    ]
+    groups = union_find(len(texts), pairs)
+    distinct = rows.groupBy("key", "fp").agg(F.min("doc_id").alias("first"))
+    found = {r.key: r.group for r in lines.line_groups(documents(spark, texts), distinct).collect()}
+    got = [found.get(codes[i][0], codes[i][0]) for i in range(len(texts))]
+    assert len(pairs) > 10 and all((got[i] == got[j]) == (groups[i] == groups[j]) for i in range(len(texts)) for j in range(i))
+
+
 def test_raked_weights_meet_their_targets(spark):
     cells = [(s, l, t, 100 * (i + 1)) for i, (s, l, t) in enumerate((s, l, t) for s in "ab" for l in "xy" for t in "pq")]
     cells = spark.createDataFrame(cells, "source string, lang string, topic string, tokens long")
