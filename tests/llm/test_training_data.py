@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import duckdb
 import numpy as np
 import pytest
 import tiktoken
@@ -181,12 +182,7 @@ def test_repeated_lines(spark):
 
 
 def edits(a, b):
-    row = list(range(len(b) + 1))
-    for i, x in enumerate(a, 1):
-        last, row[0] = row[0], i
-        for j, y in enumerate(b, 1):
-            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
-    return row[-1]
+    return duckdb.execute("SELECT levenshtein(?, ?)", [a, b]).fetchone()[0]
 
 
 def test_line_groups_match_all_pairs(spark):
@@ -199,19 +195,33 @@ def test_line_groups_match_all_pairs(spark):
             words[12 * i] = prose(rng, 1)
             texts.append(" ".join(words))
     rows = lines.fingerprints(lines.document_lines(documents(spark, texts)))
-    codes = {r.doc_id - 1: (r.key, r.fp) for r in rows.collect()}
+    keys = {r.doc_id - 1: r.key for r in rows.collect()}
     pairs = [
         (i, j) for i in range(len(texts)) for j in range(i)
-        if ((codes[i][1] ^ codes[j][1]) % (1 << 64)).bit_count() <= 3
-        and edits(texts[i], texts[j]) <= int(max(len(texts[i]), len(texts[j])) * 0.2)
+        if edits(texts[i], texts[j]) <= int(max(len(texts[i]), len(texts[j])) * 0.2)
     ]
     groups = union_find(len(texts), pairs)
-    distinct = rows.groupBy("key", "fp").agg(F.min("doc_id").alias("first"))
+    distinct = rows.groupBy("key", "size", "fp").agg(F.min("doc_id").alias("first"))
     found = {r.key: r.group for r in lines.line_groups(documents(spark, texts), distinct).collect()}
-    got = [found.get(codes[i][0], codes[i][0]) for i in range(len(texts))]
+    got = [found.get(keys[i], keys[i]) for i in range(len(texts))]
     assert len(pairs) > 10 and all((got[i] == got[j]) == (groups[i] == groups[j]) for i in range(len(texts)) for j in range(i))
 
 
+def test_lines_with_a_changed_word_are_found(spark):
+    rng = random.Random(9)
+    texts, similar = [], 0
+    for size in (5, 8, 10, 20, 50) * 40:
+        words = prose(rng, size).split()
+        changed = list(words)
+        for i in rng.sample(range(size), 1 + size // 20):
+            changed[i] = prose(rng, 1)
+        a, b = " ".join(words), " ".join(changed)
+        similar += a != b and edits(a, b) <= 0.2 * max(len(a), len(b))
+        texts += [a, b]
+    removed = lines.without_repeated_lines(documents(spark, texts)).where("n_removed > 0").count()
+    assert similar > 150 and removed >= 0.95 * similar
+
+
 def test_raked_weights_meet_their_targets(spark):
     cells = [(s, l, t, 100 * (i + 1)) for i, (s, l, t) in enumerate((s, l, t) for s in "ab" for l in "xy" for t in "pq")]
     cells = spark.createDataFrame(cells, "source string, lang string, topic string, tokens long")
