@@ -222,6 +222,13 @@ def test_lines_with_a_changed_word_are_found(spark):
     assert similar > 150 and removed >= 0.95 * similar
 
 
+def test_lines_with_other_numbers_stay(spark):
+    rows = ["revenue 1200 costs 800 profit 400 staff 35 offices 7", "revenue 3951 costs 276 profit 985 staff 62 offices 1"]
+    texts = ["\n".join(rows), rows[1], "Revenue 7046 costs 513 profit 127 staff 98 offices 4"]
+    got = {r.doc_id: r.text for r in lines.without_repeated_lines(documents(spark, texts)).collect()}
+    assert got == {1: texts[0], 2: "", 3: texts[2]}
+
+
 def test_raked_weights_meet_their_targets(spark):
     cells = [(s, l, t, 100 * (i + 1)) for i, (s, l, t) in enumerate((s, l, t) for s in "ab" for l in "xy" for t in "pq")]
     cells = spark.createDataFrame(cells, "source string, lang string, topic string, tokens long")
