@@ -178,7 +178,7 @@ def test_repeated_lines(spark):
     a, b, c = (prose(rng, 30) for _ in range(3))
     texts = [f"{a}\n{notice} 12", f"{b}\n{notice.upper()} 99!\nshort line", f"{c}\n{c}\nshort line", None, "", notice]
     got = {r.doc_id: (r.text, r.n_removed) for r in lines.without_repeated_lines(documents(spark, texts)).collect()}
-    assert got == {1: (texts[0], 0), 2: (f"{b}\nshort line", 1), 3: (f"{c}\nshort line", 1), 4: (None, 0), 5: ("", 0), 6: ("", 1)}
+    assert got == {1: (texts[0], 0), 2: (f"{b}\nshort line", 1), 3: (c, 2), 4: (None, 0), 5: ("", 0), 6: ("", 1)}
 
 
 def edits(a, b):
@@ -229,6 +229,15 @@ def test_lines_with_other_numbers_stay(spark):
     assert got == {1: texts[0], 2: "", 3: texts[2]}
 
 
+def test_short_lines_and_scripts_without_spaces(spark):
+    rng = random.Random(10)
+    letters = [chr(0x4E00 + rng.randrange(2000)) for _ in range(30)]
+    notice, other = "".join(letters), "".join([*letters[:12], "新", *letters[13:]])
+    texts = [f"All rights reserved.\n---\n{notice}\nPage 1", f"one\n\n---\nAll rights reserved.\n{other}\nPage 2"]
+    got = {r.doc_id: r.text for r in lines.without_repeated_lines(documents(spark, texts)).collect()}
+    assert got == {1: texts[0], 2: "one\n\n---\nPage 2"}
+
+
 def test_raked_weights_meet_their_targets(spark):
     cells = [(s, l, t, 100 * (i + 1)) for i, (s, l, t) in enumerate((s, l, t) for s in "ab" for l in "xy" for t in "pq")]
     cells = spark.createDataFrame(cells, "source string, lang string, topic string, tokens long")
