@@ -76,7 +76,7 @@ class BinaryIndex:
 
     def retrieve(self, codes: np.ndarray, query: np.ndarray) -> np.ndarray:
         """Positions of all codes within the radius of a query's code, or of the
-        ``k`` closest if fewer are."""
+        ``k + 1`` closest if fewer are.  The query's own code is one of them."""
         share = self.radius // codes.shape[1]
         probed = np.zeros(len(codes), dtype=bool)
         for substring, value in zip(codes.T, query):
@@ -86,7 +86,7 @@ class BinaryIndex:
         retrieved = np.flatnonzero(probed)
         gaps = np.bitwise_count(codes[retrieved] ^ query).sum(1, dtype=np.int64)
         within = retrieved[gaps <= self.radius]
-        if len(within) >= self.k:
+        if len(within) > self.k:
             return within
         return np.argsort(np.bitwise_count(codes ^ query).sum(1, dtype=np.int64), kind="stable")[: self.k + 1]
 

@@ -172,6 +172,13 @@ def test_nearest_vectors_match_brute_force(spark):
     assert hits >= 0.9 * total
 
 
+def test_own_code_is_no_neighbour():
+    index = neighbours.BinaryIndex(np.eye(8), 5)
+    index.radius = 1
+    codes = np.array([[0], [1], [2], [4], [8], [127], [255]], dtype=np.uint8)
+    assert sorted(index.retrieve(codes, codes[0])) == [0, 1, 2, 3, 4, 5]
+
+
 def test_repeated_lines(spark):
     rng = random.Random(7)
     notice = prose(rng, 40)
