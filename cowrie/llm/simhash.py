@@ -158,8 +158,9 @@ def one_per_group(docs: DataFrame, shingle: int = 3, max_distance: int = 3) -> D
 def first_of_each_id(docs: DataFrame) -> DataFrame:
     """One row for each ``doc_id``; rows without one all stay."""
     order = Window.partitionBy("doc_id").orderBy("doc_id")
-    numbered = docs.withColumn("_row_of_id", F.row_number().over(order))
-    return numbered.where(F.col("doc_id").isNull() | (F.col("_row_of_id") == 1)).drop("_row_of_id")
+    numbered = docs.where("doc_id IS NOT NULL").withColumn("_row_of_id", F.row_number().over(order))
+    # Rows without an id would all be numbered by one task.
+    return numbered.where("_row_of_id = 1").drop("_row_of_id").unionByName(docs.where("doc_id IS NULL"))
 
 
 def document_groups(spark: SparkSession, location: str) -> DataFrame:

@@ -62,6 +62,14 @@ def test_simhash_tiles_and_repeated_ids(spark):
     assert sorted(str(r.doc_id) for r in simhash.one_per_group(rows).collect()) == ["1", "None"]
 
 
+def test_rows_without_id_are_not_numbered(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "b"), (None, "c"), (None, "c")], "doc_id long, text string")
+    first = simhash.first_of_each_id(rows)
+    assert sorted(str(r.doc_id) for r in first.collect()) == ["1", "None", "None"]
+    window = first._jdf.queryExecution().optimizedPlan().toString().partition("Window")[2]
+    assert "isnotnull(doc_id" in window
+
+
 def test_secrets_match_a_plain_search(spark):
     rng = random.Random(3)
     parts = ["token=", "Secret : '", "api_key:", "apikey = \"", "password", "AKIA", "ABCD1234EFGH5678", "0123456789abcdef" * 2,
