@@ -76,15 +76,32 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return found
 
 
+def absolute(target: Column, url: Column) -> Column:
+    """The address that ``target`` means on the page ``url``.  Addresses that don't
+    lead to a host, such as ``mailto:``, stay as they are."""
+    origin, path = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0), path_of(url)
+    full = (
+        F.when(target.startswith("//"), F.concat(F.regexp_extract(url, r"(?s)^(.*?:)//", 1), target))
+        .when(target.startswith("/"), F.concat(origin, target))
+        .when(target.rlike("^[?#]"), F.concat(origin, path, target))
+        .otherwise(F.concat(origin, F.lit("/"), F.regexp_extract(path, r"(?s)^/(.*/)?", 1), target))
+    )
+    # ".." drops the folder before it, but not the empty name before the first "/".
+    above = lambda names: F.slice(names, 1, F.greatest(F.size(names) - 1, F.lit(1)))
+    step = lambda names, name: F.when(name == "..", above(names)).when(name == ".", names).otherwise(F.concat(names, F.array(name)))
+    names = F.aggregate(F.split(path_of(full), "/"), F.array().cast("array<string>"), step)
+    resolved = F.concat(F.regexp_extract(full, r"(?s)^.*?://[^/?#]*", 0), F.array_join(names, "/"), F.regexp_extract(full, r"(?s)[?#].*", 0))
+    return F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target).otherwise(resolved)
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """Links ``url``, ``target`` from pages (``url``, ``html``) to the absolute
     address of their canonical link and of their immediate redirect."""
     canonical = F.regexp_extract(F.regexp_extract("html", LINK_TAG, 0), r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
     redirect = F.regexp_extract(F.regexp_extract("html", REFRESH_TAG, 0), r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)
     tagged = pages.where(F.col("html").rlike(r"(?i)\brel\s*=\s*[\"']?canonical|http-equiv\s*=\s*[\"']?refresh"))
-    return tagged.select("url", F.explode(F.array(canonical, redirect)).alias("target")).where(
-        F.col("target").contains("://")
-    )
+    found = tagged.select("url", F.explode(F.array(canonical, redirect)).alias("target")).where("target != ''")
+    return found.withColumn("target", absolute(F.col("target"), F.col("url"))).where(F.col("target").contains("://"))
 
 
 def judge(pages: DataFrame, links: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:

@@ -287,6 +287,16 @@ def test_url_rules_and_aliases(spark):
     assert {r.target for r in links.collect()} == {"https://a.org/x", "https://b.org/y"}
 
 
+def test_relative_links(spark):
+    targets = {
+        "/es/x": "http://x.net/es/x", "//y.org/z": "http://y.org/z", "b?u=http://c.org": "http://x.net/en/b?u=http://c.org",
+        "../es/./x": "http://x.net/es/x", "?p=2": "http://x.net/en/a?p=2", "https://z.org/": "https://z.org/", "mailto:a": None,
+    }
+    pages = [("http://x.net/en/a?p=1", f'<link rel="canonical" href="{t}">') for t in targets]
+    links = urls.page_links(spark.createDataFrame(pages, "url string, html string")).collect()
+    assert sorted(r.target for r in links) == sorted(filter(None, targets.values()))
+
+
 @pytest.mark.parametrize("operator", [
     simhash.near_duplicates, simhash.one_per_group, secret_scan.find_secrets, lines.without_repeated_lines, mixing.sampling_plan,
     lambda d: tokenizer.encode_documents(d, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")),
