@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cowrie.functions.text import trim_spaces
 from cowrie.jobs import AS_OF
 from cowrie.operators.dedup import DIGEST_HI, DIGEST_LO, with_row_digest
 from cowrie.plans import facts as FX
 from cowrie.plans import staging as S
 from cowrie.plans.dimension import user_dimension
 from cowrie.sources.raw import read_source
-from cowrie.sources.schemas import LOADER_COLUMN, RAW_COLUMNS
+from cowrie.sources.schemas import LOADER_COLUMN, RAW_COLUMNS, ROW_KEY
 
 
 def staged(spark: SparkSession, location: str, name: str, as_of: str = AS_OF, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -38,6 +39,27 @@ def staged_unique(
     return rows.select(*columns, *digest).distinct().select(*columns)
 
 
+def current_rows(
+    spark: SparkSession, location: str, name: str, columns: tuple[str, ...], where: Column | None = None
+) -> DataFrame:
+    """Staged ``columns`` of the transactions of raw table ``name`` as they stand now:
+    exact repeated raw rows count once, and of the rows that share an id only those
+    landed last remain.  Rows without an id all remain.  ``where`` filters the staged
+    rows; which version is the last doesn't depend on it.
+
+    The landing time of each id's last version is found first and then joined, so an id
+    with many versions is never sorted in one task."""
+    key, digest = ROW_KEY[name], (DIGEST_HI, DIGEST_LO)
+    raw = read_source(spark, location, name)
+    last = raw.groupBy(trim_spaces(key).alias("_id")).agg(F.max(LOADER_COLUMN).alias("_last")).where("_id IS NOT NULL")
+    rows = S.STAGERS[name](with_row_digest(raw, RAW_COLUMNS[name] + (LOADER_COLUMN,)), extra=(*digest, LOADER_COLUMN))
+    if where is not None:
+        rows = rows.where(where)
+    rows = rows.select(F.col(key).alias("_key"), F.col(LOADER_COLUMN).alias("_landed"), *columns, *digest)
+    rows = rows.join(last, F.col("_key") == F.col("_id"), "left").where("_id IS NULL OR _landed = _last")
+    return rows.select(*columns, *digest).distinct().select(*columns)
+
+
 def dimension(spark: SparkSession, location: str, as_of: str = AS_OF) -> DataFrame:
     return user_dimension(staged(spark, location, "raw_users", as_of))
 

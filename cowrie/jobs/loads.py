@@ -190,6 +190,25 @@ def full_refresh_star(spark: SparkSession, location: str, landing_cut: str = LAN
     return b.row_counts()
 
 
+def strict_star_refresh(spark: SparkSession, location: str, landing_cut: str = LANDING_CUT) -> DataFrame:
+    """Refresh the star in strict mode and report what became of each table.
+
+    The previous star was built in the usual mode from rows landed before
+    ``landing_cut``.  Tables with unconvertible values in a column they keep are
+    ``stopped`` and hold their previous rows; the others are ``loaded``.  ``bad_rows``
+    counts the raw rows with such values."""
+    store = new_store(spark, "strict")
+    builder(spark, location, store, landed_before=landing_cut).run()
+    b = builder(spark, location, store)
+    actions = b.run(full_refresh=True, strict=True)
+    outcomes = [
+        (name, "stopped" if action == "stopped" else "loaded", b.stopped[name].rows if name in b.stopped else 0)
+        for name, action in actions.items()
+    ]
+    outcomes = spark.createDataFrame(outcomes, "table_name string, outcome string, bad_rows long")
+    return outcomes.join(b.row_counts(), "table_name")
+
+
 def _facts_as_bags(store: TableStore) -> dict[str, DataFrame]:
     return {spec.table: FX.without_partition(store.read(spec.table), spec) for spec in FX.FACTS}
 

@@ -20,6 +20,7 @@ from cowrie.jobs.common import dimension, first_build_fact, staged
 from cowrie.operators.checks import assert_passed, not_null_test, unique_test
 from cowrie.operators.dedup import DIGEST_HI, DIGEST_LO, with_row_digest
 from cowrie.plans import facts as FX
+from cowrie.plans.conversions import conversion_rules, time_rules
 from cowrie.sources.raw import read_source, validate_raw_tables
 from cowrie.sources.schemas import ROW_KEY
 
@@ -186,40 +187,11 @@ def unmapped_categories_audit(spark: SparkSession, location: str) -> DataFrame:
     return _union(parts)
 
 
-def _time_rules() -> dict[str, tuple[tuple[str, N.Parsed], ...]]:
-    """Every raw time or date column with the rule that stages it."""
-    users = {
-        "date_of_birth": T.parse_birth_date("date_of_birth"),
-        "created_at": T.parse_timestamp("created_at", T.USER_ACTIVITY_SHAPES),
-        "verification_date": T.parse_timestamp("verification_date", T.VERIFICATION_SHAPES),
-        "last_login": T.parse_timestamp("last_login", T.USER_ACTIVITY_SHAPES),
-        "updated_at": T.parse_timestamp("updated_at", T.USER_ACTIVITY_SHAPES),
-    }
-
-    def payment(c: str) -> N.Parsed:
-        return T.parse_timestamp(c, T.PAYMENT_SHAPES, iso_fallback=True)
-
-    return {
-        "raw_users": tuple(users.items()),
-        "raw_lightning_txn": tuple((c, payment(c)) for c in ("timestamp", "settled_at", "expiry", "created")),
-        "raw_onchain_txn": tuple(
-            (c, T.parse_timestamp(c, T.ONCHAIN_SHAPES)) for c in ("created_date", "completed_date")
-        ),
-        "raw_p2p_transactions": tuple(
-            (c, T.parse_timestamp(c, T.P2P_SHAPES))
-            for c in ("transaction_date", "completed_at", "cancelled_at", "created_at")
-        ),
-        "raw_vas_transactions": tuple(
-            (c, payment(c)) for c in ("transaction_date", "completed_date", "created_at")
-        ),
-    }
-
-
 def timestamp_shape_audit(spark: SparkSession, location: str) -> DataFrame:
     """For every raw time column: the textual shapes that occur, how many raw
     rows have each, and how many of those are NULL after cleaning."""
     parts = []
-    for table, rules in _time_rules().items():
+    for table, rules in time_rules().items():
         raw = read_source(spark, location, table)
         cells = F.array(
             *[
@@ -240,44 +212,6 @@ def timestamp_shape_audit(spark: SparkSession, location: str) -> DataFrame:
     return _union(parts)
 
 
-def _conversion_rules() -> dict[str, tuple[tuple[str, N.Parsed], ...]]:
-    """Every raw column converted by a numeric, integer or time rule."""
-    times = _time_rules()
-    return {
-        "raw_users": times["raw_users"]
-        + (
-            ("total_transactions", N.int_digits_guarded("total_transactions", "int")),
-            ("account_balance", N.amount_last_dot("account_balance")),
-        ),
-        "raw_lightning_txn": (
-            ("amount_sats", N.int_grouped("amount_sats", "bigint")),
-            ("amount_btc", N.amount_grouped("amount_btc")),
-            ("fee_sats", N.int_grouped("fee_sats", "bigint")),
-        )
-        + times["raw_lightning_txn"],
-        "raw_onchain_txn": (
-            ("amount", N.amount_digits_only("amount")),
-            ("usd_value", N.amount_digits_only("usd_value")),
-            ("fee", N.amount_digits_only("fee")),
-            ("block_number", N.int_empty_as_null("block_number", "bigint")),
-            ("confirmations", N.int_empty_as_null("confirmations", "int")),
-        )
-        + times["raw_onchain_txn"],
-        "raw_p2p_transactions": (
-            ("amount", N.amount_digits_only("amount")),
-            ("exchange_rate", N.amount_digits_only("exchange_rate")),
-            ("fee", N.amount_digits_only("fee")),
-        )
-        + times["raw_p2p_transactions"],
-        "raw_vas_transactions": (
-            ("amount", N.amount_strip_letters("amount")),
-            ("commission", N.amount_strip_letters("commission")),
-            ("retry_count", N.int_empty_as_null("retry_count", "int")),
-        )
-        + times["raw_vas_transactions"],
-    }
-
-
 def quarantine_rows(raw: DataFrame, table: str, rules: tuple[tuple[str, N.Parsed], ...]) -> DataFrame:
     """One row per raw row and column whose tried conversion failed."""
     cells = F.array(
@@ -303,7 +237,7 @@ def quarantine_bad_values(spark: SparkSession, location: str, warehouse: str | N
 
     parts = [
         quarantine_rows(read_source(spark, location, table), table, rules)
-        for table, rules in _conversion_rules().items()
+        for table, rules in conversion_rules().items()
     ]
     store = TableStore(spark, warehouse) if warehouse else new_store(spark, "quarantine")
     store.write(_union(parts), "quarantine")

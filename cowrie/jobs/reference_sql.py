@@ -4,7 +4,8 @@
 five staging models (``stg_*``), the dimension (``dim_user``) and the
 first-build facts (``fact_*``).  Each fragment also exists in variants named
 with a suffix: ``_unique`` reads the raw tables with exact repeated rows
-removed, ``_landed_before_cut`` reads only rows landed before
+removed, ``_current`` also keeps only the last landed rows of each id, and
+``_landed_before_cut`` reads only rows landed before
 2024-07-01 00:00:00 (the state a first build saw before an incremental run).  :func:`load_sql`
 returns a job's SQL with every fragment it mentions defined in front of it as
 a common table expression, ready for DuckDB with the raw tables registered
@@ -16,6 +17,8 @@ from __future__ import annotations
 import re
 from importlib import resources
 
+from cowrie.sources.schemas import ROW_KEY
+
 _FRAGMENT_SOURCES = {
     "stg_user": "raw_users",
     "stg_lightning_txn": "raw_lightning_txn",
@@ -34,6 +37,8 @@ def _read(name: str) -> str:
 
 _VARIANTS = {
     "_unique": "(SELECT DISTINCT * FROM {raw})",
+    "_current": """(SELECT * FROM (SELECT DISTINCT * FROM {raw}) QUALIFY trim({key}, ' ') IS NULL
+        OR ingested_at = max(ingested_at) OVER (PARTITION BY trim({key}, ' ')))""",
     "_landed_before_cut": "(SELECT * FROM {raw} WHERE ingested_at < TIMESTAMP '2024-07-01 00:00:00')",
 }
 
@@ -45,7 +50,7 @@ def _fragment(name: str) -> str:
             text = _read(base)
             if base in _FRAGMENT_SOURCES:
                 raw = _FRAGMENT_SOURCES[base]
-                return re.sub(rf"\bFROM {raw}\b", f"FROM {source.format(raw=raw)} AS {raw}", text)
+                return re.sub(rf"\bFROM {raw}\b", f"FROM {source.format(raw=raw, key=ROW_KEY[raw])} AS {raw}", text)
             for other in _FRAGMENTS:
                 text = re.sub(rf"\b{other}\b", f"{other}{suffix}", text)
             return text

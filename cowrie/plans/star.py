@@ -12,13 +12,16 @@ so a failure leaves the previous tables readable, and a rerun after a stop
 resumes naturally: completed facts take the incremental path (which finds
 nothing newer and writes nothing) and missing facts are built in full.  A
 version without its success marker is never read.
+
+Values that can't be converted become NULL.  In strict mode they stop the load of
+their table instead, which keeps its stored rows; the other tables are still loaded.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +29,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cowrie.operators.incremental import mark_value, newer_than, upsert
 from cowrie.plans import facts as FX
+from cowrie.plans.conversions import BadValueError, assert_convertible
 from cowrie.plans.dimension import user_dimension
 from cowrie.plans.staging import STAGERS
 from cowrie.sources.raw import read_source, validate_raw_tables
@@ -42,13 +46,16 @@ class StarBuilder:
 
     ``landed_before`` replays the landing tables as they stood at a moment
     (rows with ``ingested_at`` earlier than it), which is how a past state is
-    rebuilt for backfills and reconciliation."""
+    rebuilt for backfills and reconciliation.
+
+    ``stopped`` holds, by table, what stopped a load in the last strict run."""
 
     spark: SparkSession
     raw_location: str
     store: TableStore
     as_of: dt.date | str
     landed_before: dt.datetime | str | None = None
+    stopped: dict[str, BadValueError] = field(default_factory=dict)
 
     def raw(self, name: str) -> DataFrame:
         df = read_source(self.spark, self.raw_location, name)
@@ -107,9 +114,15 @@ class StarBuilder:
         facts: tuple[FX.FactSpec, ...] = FX.FACTS,
         lookback: dt.timedelta | None = None,
         parallel: bool = True,
+        strict: bool = False,
     ) -> dict[str, str]:
         """Dimension first, then each fact.  Returns the action per table.
 
+        With ``strict``, a table whose raw rows hold a value that can't be converted
+        in a column it keeps is ``stopped``: its stored version stays as it is, the
+        reason is in :attr:`stopped`, and facts are loaded from the dimension stored by
+        then.  If there is none, the error is raised.
+
         The landed tables' columns are checked first (file footers only), and
         a missing column stops the run before anything is written.  The facts
         depend only on the written dimension, so with ``parallel`` their loads
@@ -117,10 +130,25 @@ class StarBuilder:
         concurrently; a failure in any load is raised after the others finish,
         and every fact that completed keeps its new version."""
         validate_raw_tables(self.spark, self.raw_location, stop_on_missing=True)
-        dim = self.build_dimension()
-        actions = {DIMENSION_TABLE: "rebuilt"}
+        self.stopped = {}
+
+        def stops(source: str, table: str) -> bool:
+            try:
+                assert_convertible(self.raw(source), source, table)
+            except BadValueError as error:
+                self.stopped[table] = error
+            return table in self.stopped
+
+        if strict and stops("raw_users", DIMENSION_TABLE):
+            dim, actions = self.store.read(DIMENSION_TABLE), {DIMENSION_TABLE: "stopped"}
+            if dim is None:
+                raise self.stopped[DIMENSION_TABLE]
+        else:
+            dim, actions = self.build_dimension(), {DIMENSION_TABLE: "rebuilt"}
 
         def load(spec: FX.FactSpec) -> str:
+            if strict and stops(spec.source, spec.table):
+                return "stopped"
             return self.load_fact(spec, dim, full_refresh=full_refresh, lookback=lookback)
 
         if parallel and len(facts) > 1:

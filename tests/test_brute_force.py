@@ -2,7 +2,7 @@
 with pandas from the same raw tables, or against their accuracy bounds."""
 
 import math
-from collections import defaultdict, deque
+from collections import Counter, defaultdict, deque
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -235,3 +235,33 @@ def test_user_history_matches_pandas(spark, sf_mid):
         got_to, got_values = rows[(uid, t)]
         assert (pd.isna(got_to) and valid_to is None) or got_to == valid_to
         assert got_values in values
+
+
+def test_identities_match_union_find(spark, sf_mid, odd_dir):
+    for location in (sf_mid, odd_dir):
+        accounts = pdf(staged(spark, location, "raw_users").select("user_id", "email", "phone_clean", "wallet_address"))
+        accounts = accounts[accounts.user_id != ""]
+        group = {u: u for u in accounts.user_id}
+
+        def find(u):
+            while group[u] != u:
+                u = group[u]
+            return u
+
+        holders = {}
+        for u, email, phone, wallet in accounts.itertuples(index=False):
+            digits = "".join(c for c in phone or "" if c in "0123456789")
+            values = [("e", (email or "").lower())] * ("@" in (email or "")) + [("p", digits[-10:])] * (len(digits) >= 10) + [("w", wallet)] * bool(wallet)
+            for value in values:
+                a, b = sorted((find(u), find(holders.setdefault(value, u))))
+                group[b] = a
+        roots = {u: find(u) for u in group}
+        sizes = Counter(roots.values())
+        got = {r.user_id: (r.identity_id, r.accounts) for r in network.resolve_user_identities(spark, location).collect()}
+        assert got == {u: (root, sizes[root]) for u, root in roots.items()}
+
+
+def test_accounts_that_share_one_phone(spark):
+    users = spark.range(3000).selectExpr("concat('U', id) AS user_id", "CAST(NULL AS STRING) AS email", "IF(id % 2 = 0, '+2348031234567', '08031234567') AS phone_clean", "'' AS wallet_address")
+    values = network.contact_values(users)
+    assert values.count() == 3000 and values.select("value").distinct().count() == 1

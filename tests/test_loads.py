@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from cowrie.jobs.reports import in_dollars
 from cowrie.operators.incremental import mark_value, newer_than
 from cowrie.plans import facts as FX
-from cowrie.plans.star import StarBuilder
+from cowrie.plans.conversions import BadValueError, conversion_rules
+from cowrie.plans.star import STAR_TABLES, StarBuilder
+from cowrie.sources.raw import read_source
 from cowrie.sources.tables import TableStore, new_run_dir, remove_marker
 
 
@@ -149,3 +151,45 @@ def test_dollar_amounts(spark):
     assert got[1][0] == "ngn_per_usd_rate" and abs(got[1][1] - Decimal(2) / 3) < Decimal("1e-15")
     assert got[2] == ("no_rate", None) and got[5] == ("no_rate", None)
     assert got[3] == ("already_usd", 7) and got[4] == ("unsupported_currency", None)
+
+
+def landed(spark, sf_small, tmp_path, changes=()):
+    """A copy of the small tables without unconvertible values, then with the ``changes``
+    (table, column, value, condition) made."""
+    for name, rules in conversion_rules().items():
+        raw = read_source(spark, sf_small, name)
+        for column, rule in rules:
+            raw = raw.withColumn(column, F.when(~F.coalesce(rule.failed, F.lit(False)), F.col(column)))
+        for table, column, value, condition in changes:
+            if table == name:
+                raw = raw.withColumn(column, F.when(F.expr(condition), F.lit(value)).otherwise(F.col(column)))
+        raw.write.parquet(str(tmp_path / f"{name}.parquet"))
+    return str(tmp_path)
+
+
+def test_strict_load_stops_single_tables(spark, sf_small, tmp_path):
+    store = TableStore(spark, new_run_dir(spark, "strict-test"))
+    StarBuilder(spark, sf_small, store, as_of="2025-01-01").run()
+    before = {name: store.current_version(name) for name in STAR_TABLES}
+    # Columns that no table keeps, and users without an id, never stop a load.
+    location = landed(spark, sf_small, tmp_path, [
+        ("raw_users", "account_balance", "N/A", "true"), ("raw_users", "created_at", "31/02/2024 00:00:00", "user_id IS NULL"),
+        ("raw_p2p_transactions", "exchange_rate", "N/A", "true"), ("raw_onchain_txn", "amount", "N/A", "status = 'pending'"),
+    ])
+    builder = StarBuilder(spark, location, store, as_of="2025-01-01")
+    actions = builder.run(full_refresh=True, strict=True)
+    assert {name for name, action in actions.items() if action == "stopped"} == {FX.ONCHAIN.table}
+    assert store.current_version(FX.ONCHAIN.table) == before[FX.ONCHAIN.table]
+    assert all(store.current_version(name) != before[name] for name in STAR_TABLES if name != FX.ONCHAIN.table)
+    error = builder.stopped[FX.ONCHAIN.table]
+    assert error.rows == read_source(spark, sf_small, "raw_onchain_txn").where("status = 'pending'").count()
+    assert all(part in str(error) for part in (FX.ONCHAIN.table, "'N/A'", "amount"))
+    assert StarBuilder(spark, location, store, as_of="2025-01-01").run(full_refresh=True)[FX.ONCHAIN.table] == "first_build"
+
+
+def test_strict_load_without_a_stored_dimension(spark, sf_small, tmp_path):
+    location = landed(spark, sf_small, tmp_path, [("raw_users", "updated_at", "31/02/2024 00:00:00", "true")])
+    store = TableStore(spark, new_run_dir(spark, "strict-empty"))
+    with pytest.raises(BadValueError, match="dim_user.*updated_at"):
+        StarBuilder(spark, location, store, as_of="2025-01-01").run(strict=True)
+    assert not any(store.exists(name) for name in STAR_TABLES)
