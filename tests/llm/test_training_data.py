@@ -216,7 +216,7 @@ def test_line_groups_match_all_pairs(spark):
         if edits(texts[i], texts[j]) <= int(max(len(texts[i]), len(texts[j])) * 0.2)
     ]
     groups = union_find(len(texts), pairs)
-    distinct = rows.groupBy("key", "size", "fp").agg(F.min("doc_id").alias("first"))
+    distinct = rows.groupBy("key", "size", "fp", "bits").agg(F.min("doc_id").alias("first"))
     found = {r.key: r.group for r in lines.line_groups(documents(spark, texts), distinct).collect()}
     got = [found.get(keys[i], keys[i]) for i in range(len(texts))]
     assert len(pairs) > 10 and all((got[i] == got[j]) == (groups[i] == groups[j]) for i in range(len(texts)) for j in range(i))
