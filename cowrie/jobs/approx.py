@@ -80,21 +80,18 @@ def approx_distinct_destinations(spark: SparkSession, location: str) -> DataFram
     )
 
 
-def approx_top_destinations(spark: SparkSession, location: str, top: int = 20, min_share: float = 0.01) -> DataFrame:
-    """Destination nodes receiving at least ``min_share`` of settled payments
-    (up to ``top`` of them, busiest first).
-
-    Counts come from a partially aggregated group-by, so a destination
-    holding a third of all payments is summed map-side; the counts reported
-    are exact, which is within any error bound asked of an estimate.  The
-    share threshold is applied against the total through a scalar subquery."""
-    s = staged(spark, location, "raw_lightning_txn").where(
-        (F.col("status_norm") == "settled") & F.col("destination").isNotNull()
-    )
-    counts = s.groupBy("destination").agg(F.count(F.lit(1)).alias("est_payments"))
-    total = counts.select(F.sum("est_payments")).scalar()
-    return (
-        counts.where(F.col("est_payments") >= total * F.lit(min_share))
-        .orderBy(F.col("est_payments").desc(), F.col("destination"))
-        .limit(top)
-    )
+def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame:
+    """``column`` and ``n`` of each value that at least ``min_share`` of the rows have,
+    however many there are; their number is at most 1 / ``min_share``.
+
+    Counts come from a partially aggregated group-by, so a value that a third of all rows
+    have is added up before the shuffle, and they are exact."""
+    counts = rows.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    total = counts.select(F.sum("n")).scalar()
+    return counts.where(F.col("n") >= total * F.lit(min_share))
+
+
+def approx_top_destinations(spark: SparkSession, location: str, min_share: float = 0.01) -> DataFrame:
+    """Destination nodes that receive at least ``min_share`` of settled payments."""
+    settled = staged(spark, location, "raw_lightning_txn").where((F.col("status_norm") == "settled") & F.col("destination").isNotNull())
+    return frequent_values(settled, "destination", min_share).withColumnRenamed("n", "est_payments")

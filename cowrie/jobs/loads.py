@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from cowrie.jobs import AS_OF, LANDING_CUT
-from cowrie.operators.incremental import mark_literal, mark_value
+from cowrie.operators.dedup import DIGEST_HI, DIGEST_LO, with_row_digest
 from cowrie.plans import facts as FX
 from cowrie.plans.star import DIMENSION_TABLE, STAR_TABLES, StarBuilder
 from cowrie.sources.schemas import LOADER_COLUMN
@@ -106,56 +106,48 @@ def late_row_lookback_load(spark: SparkSession, location: str, lookback_days: in
     return incremental_load(spark, location, FX.VAS, lookback=dt.timedelta(days=lookback_days))
 
 
+def missed_rows(now: StarBuilder, spec: FX.FactSpec, previous_keys: DataFrame, landing_cut: str) -> DataFrame:
+    """Raw rows whose values the stored fact lacks, with the reason (see
+    :func:`missed_rows_report`).  ``previous_keys`` holds the keys of the fact before its
+    incremental run.
+
+    Rows are compared by a digest of the fact's columns, without those of the users."""
+    own = [c for c in spec.columns if not c.endswith(("username", "country", "account_type"))]
+    no_users = now.store.read(DIMENSION_TABLE).limit(0)
+    staged = FX.BUILDERS[spec.table](now.staged(spec.source, extra=(LOADER_COLUMN,)), no_users, carry=(LOADER_COLUMN,))
+    stored = with_row_digest(now.read_fact(spec).select(*own)).select(DIGEST_HI, DIGEST_LO)
+    missing = with_row_digest(staged, own).join(stored, [DIGEST_HI, DIGEST_LO], "left_anti")
+    known = previous_keys.where(F.col(spec.key).isNotNull()).select(F.col(spec.key).alias("_known")).distinct()
+    missing = missing.join(known, F.col(spec.key) == F.col("_known"), "left")
+    reason = (
+        F.when(F.col(LOADER_COLUMN) < F.lit(landing_cut).cast("timestamp_ntz"), "replaced")
+        .when(F.col(spec.cursor).isNull(), "null_cursor")
+        .when(F.col("_known").isNotNull(), "superseded")
+        .otherwise("late")
+    )
+    return missing.select(
+        F.lit(spec.table).alias("fact_name"), F.col(spec.key).alias("row_key"), F.col(spec.cursor).alias("cursor_value"), reason.alias("reason")
+    )
+
+
 def missed_rows_report(spark: SparkSession, location: str, landing_cut: str = LANDING_CUT) -> DataFrame:
-    """Staged rows that a strict creation-time cursor never loads.
+    """Raw rows that a fact lacks after a first build over rows landed before
+    ``landing_cut`` and one incremental run over everything.
 
-    After a first build over rows landed before ``landing_cut``, an
-    incremental run loads only rows created after the mark.  Rows landing
-    later with a NULL cursor (``null_cursor``), or with a cursor at or below the
-    mark, are never loaded: ``superseded`` when their key was already loaded
-    (a later version that did not move past the mark), else ``late``."""
+    ``replaced`` rows were loaded once, until a newer row with their key took their place.
+    The others landed later and were never loaded: ``null_cursor`` without a creation
+    time, ``superseded`` if they are later versions of a loaded row that weren't created
+    after the mark, ``late`` if they are new but were created before it."""
     store = new_store(spark, "missed")
     first = builder(spark, location, store, landed_before=landing_cut)
     first.run()
-    cut = F.lit(landing_cut).cast("timestamp_ntz")
+    previous = {spec.table: first.read_fact(spec).select(spec.key) for spec in FX.FACTS}
     now = builder(spark, location, store)
-    reports = []
-    for spec in FX.FACTS:
-        mark = mark_value(first.read_fact(spec), spec.cursor)
-        staged = now.staged(spec.source, extra=(LOADER_COLUMN,))
-        cursor = F.col(spec.staged_cursor)
-        landed_late = staged.where(F.col(LOADER_COLUMN) >= cut)
-        if mark is None:
-            never = landed_late.where(cursor.isNull())
-            batch = landed_late.where(cursor.isNotNull())
-        else:
-            never = landed_late.where(cursor.isNull() | (cursor <= mark_literal(staged, spec.staged_cursor, mark)))
-            batch = landed_late.where(cursor > mark_literal(staged, spec.staged_cursor, mark))
-        loaded_keys = (
-            staged.where(F.col(LOADER_COLUMN) < cut)
-            .select(spec.key)
-            .unionByName(batch.select(spec.key))
-            .where(F.col(spec.key).isNotNull())
-            .distinct()
-            .withColumn("_loaded", F.lit(True))
-        )
-        flagged = never.join(loaded_keys, spec.key, "left")
-        reason = (
-            F.when(cursor.isNull(), F.lit("null_cursor"))
-            .when(F.col("_loaded"), F.lit("superseded"))
-            .otherwise(F.lit("late"))
-        )
-        reports.append(
-            flagged.select(
-                F.lit(spec.table).alias("fact_name"),
-                F.col(spec.key).alias("row_key"),
-                cursor.alias("cursor_value"),
-                reason.alias("reason"),
-            )
-        )
+    now.run()
+    reports = [missed_rows(now, spec, previous[spec.table], landing_cut) for spec in FX.FACTS]
     out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
+    for report in reports[1:]:
+        out = out.unionByName(report)
     return out
 
 

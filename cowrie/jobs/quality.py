@@ -15,7 +15,7 @@ from cowrie.functions import numbers as N
 from cowrie.functions import times as T
 from cowrie.functions import vocabularies as V
 from cowrie.functions.categories import is_unmapped, normalize
-from cowrie.functions.text import trim_spaces
+from cowrie.functions.text import norm, trim_spaces
 from cowrie.jobs.common import dimension, first_build_fact, staged
 from cowrie.operators.checks import assert_passed, not_null_test, unique_test
 from cowrie.operators.dedup import DIGEST_HI, DIGEST_LO, with_row_digest
@@ -162,6 +162,11 @@ CATEGORY_COLUMNS = {
 }
 
 
+def _reviewed(column: str, vocabulary: V.Vocabulary) -> Column:
+    """The staged value, or the raw text in lower case where staging gives NULL."""
+    return norm(column) if vocabulary.fallback == "null" else normalize(column, vocabulary).cast("string")
+
+
 def unmapped_categories_audit(spark: SparkSession, location: str) -> DataFrame:
     """Category values that matched no synonym and took the fallback, with
     their normalized output and raw row counts, per table and column."""
@@ -172,7 +177,7 @@ def unmapped_categories_audit(spark: SparkSession, location: str) -> DataFrame:
             *[
                 F.struct(
                     F.lit(col).alias("column_name"),
-                    normalize(col, vocab).cast("string").alias("normalized_value"),
+                    _reviewed(col, vocab).alias("normalized_value"),
                     is_unmapped(col, vocab).alias("unmapped"),
                 )
                 for col, vocab in columns

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cowrie.jobs import AS_OF
 from cowrie.jobs.common import count_where, dimension, first_build_fact, month_of, ratio, staged, staged_unique
 from cowrie.plans import facts as FX
+from cowrie.sources.schemas import LOADER_COLUMN
 
 SUCCESS_STATUS = {"lightning": "settled", "onchain": "completed", "p2p": "completed", "vas": "success"}
 FAILED_STATUS = {"lightning": "failed", "onchain": "failed", "p2p": "cancelled", "vas": "failed"}
@@ -208,26 +209,17 @@ def top_p2p_senders(spark: SparkSession, location: str, top: int = 100) -> DataF
     )
 
 
-def p2p_pending_aging(spark: SparkSession, location: str, as_of: str = "2025-01-01 00:00:00") -> DataFrame:
-    """Transfers still pending at ``as_of``, bucketed by whole-day age.
-
-    An id counts only when every staged row of it is pending; a later
-    completed or cancelled version resolves it.  Per id the last landed
-    pending row gives the age and the naira amount."""
-    s = staged_unique(spark, location, "raw_p2p_transactions", ("txn_id", "amount_num", "currency_norm", "status_norm", "created_at_ts"))
-    s = s.where(F.col("txn_id").isNotNull())
-    all_pending = (
-        s.groupBy("txn_id")
-        .agg(F.bool_and(F.coalesce(F.col("status_norm") == "pending", F.lit(False))).alias("_all_pending"))
-        .where("_all_pending")
-        .select("txn_id")
-    )
+def pending_ages(transfers: DataFrame, as_of: str) -> DataFrame:
+    """Number and naira amount of pending transfers by age at ``as_of``.
+
+    An id counts only when every row of it is pending; a later completed or cancelled
+    version resolves it.  Its row created last before ``as_of``, of several the one landed
+    last, gives the age and the amount.  All of this is one aggregation by id."""
     as_of_ts = F.lit(as_of).cast("timestamp_ntz")
-    candidates = s.join(all_pending, "txn_id", "left_semi").where(
-        F.col("created_at_ts").isNotNull() & (F.col("created_at_ts") < as_of_ts)
-    )
-    one_per_id = candidates.groupBy("txn_id").agg(
-        F.max_by(F.struct("created_at_ts", "amount_num", "currency_norm"), F.col("created_at_ts")).alias("r")
+    row = F.struct("created_at_ts", LOADER_COLUMN, "amount_num", "currency_norm")
+    per_id = transfers.where(F.col("txn_id").isNotNull()).groupBy("txn_id").agg(
+        F.bool_and(F.coalesce(F.col("status_norm") == "pending", F.lit(False))).alias("pending"),
+        F.max(F.when(F.col("created_at_ts") < as_of_ts, row)).alias("r"),
     )
     age_days = F.timestamp_diff("DAY", F.col("r.created_at_ts"), as_of_ts)
     bucket = (
@@ -237,11 +229,17 @@ def p2p_pending_aging(spark: SparkSession, location: str, as_of: str = "2025-01-
         .otherwise(F.lit("30d+"))
     )
     naira = F.when(F.col("r.currency_norm") == "NGN", F.col("r.amount_num"))
-    return one_per_id.groupBy(bucket.alias("bucket")).agg(
+    return per_id.where("pending AND r IS NOT NULL").groupBy(bucket.alias("bucket")).agg(
         F.count(F.lit(1)).alias("transfers"), F.sum(naira).alias("ngn_amount")
     )
 
 
+def p2p_pending_aging(spark: SparkSession, location: str, as_of: str = "2025-01-01 00:00:00") -> DataFrame:
+    """Transfers still pending at ``as_of``, bucketed by whole-day age."""
+    columns = ("txn_id", "amount_num", "currency_norm", "status_norm", "created_at_ts", LOADER_COLUMN)
+    return pending_ages(staged(spark, location, "raw_p2p_transactions", extra=(LOADER_COLUMN,)).select(*columns), as_of)
+
+
 def p2p_reciprocal_pairs(spark: SparkSession, location: str) -> DataFrame:
     """Pairs of users who both sent completed transfers to each other, with
     counts and naira sums each way.  Directed pairs are aggregated first, so

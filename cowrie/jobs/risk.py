@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cowrie.jobs.common import current_rows
+from cowrie.jobs.common import current_rows, staged
+from cowrie.sources.schemas import LOADER_COLUMN
+from cowrie.sources.tables import saved
 
 #: Minutes within which received money counts as passed on, and the tenths of it that
 #: must be sent.
 PASS_MINUTES, PASSED_TENTHS = 72 * 60, 9
+#: Largest relative error of a risk, and the rounds between two writes of all risks.
+MAX_ERROR, ROUNDS_AT_ONCE = 1e-5, 4
 
 
 def naira_transfers(spark: SparkSession, location: str) -> DataFrame:
@@ -69,3 +73,54 @@ def p2p_pass_through(spark: SparkSession, location: str) -> DataFrame:
     """Users who send on most of the naira they receive within three days, the mark of
     money mules: number and amount of received transfers, and of those passed on."""
     return passed_on(naira_transfers(spark, location))
+
+
+def spread_risk(amounts: DataFrame, flagged: DataFrame) -> DataFrame:
+    """``user_id`` and ``risk`` of everyone whom money of ``flagged`` users (``user_id``)
+    reached, directly or through others.
+
+    Flagged users have risk 1, others half the average risk of their senders, weighted by
+    ``amounts`` (``sender_id``, ``receiver_id``, ``amount``, one row for each pair).
+
+    Each round carries the risk one transfer further, and what later rounds can still
+    add to anyone halves.  They end when nobody new is reached and that remainder is below
+    ``MAX_ERROR`` of the smallest risk.  Rounds are joins by sender, whose hubs adaptive
+    execution can split; the driver only sees the number of users and the smallest risk."""
+    total = amounts.groupBy(F.col("receiver_id").alias("to")).agg(F.sum("amount").alias("total"))
+    shares = amounts.join(total, F.col("receiver_id") == F.col("to")).join(flagged, F.col("to") == F.col("user_id"), "left_anti")
+    shares = saved(shares.select("sender_id", "receiver_id", (F.col("amount").cast("double") / F.col("total").cast("double") / 2).alias("share")), "risk-shares")
+    sources = saved(flagged.select("user_id", F.lit(1.0).alias("risk")), "risk-sources")
+    risks, users, rounds = sources, -1, 0
+    while True:
+        for _ in range(ROUNDS_AT_ONCE):
+            received = shares.join(risks, F.col("sender_id") == F.col("user_id")).groupBy("receiver_id")
+            risks = sources.unionByName(received.agg(F.sum(F.col("share") * F.col("risk"))).toDF("user_id", "risk"))
+        risks = saved(risks, "risks")
+        rounds += ROUNDS_AT_ONCE
+        reached = risks.agg(F.count(F.lit(1)).alias("users"), F.min("risk").alias("least")).first()
+        if reached["users"] == users and 0.5**rounds <= MAX_ERROR * (reached["least"] or 1):
+            return risks
+        users = reached["users"]
+
+
+def suspended_users(spark: SparkSession, location: str) -> DataFrame:
+    """``user_id`` of the accounts whose latest export is suspended; if several are equally
+    late, one suspended is enough."""
+    suspended = F.coalesce(F.col("status_norm") == "suspended", F.lit(False))
+    latest = F.max(F.struct("updated_at_ts", LOADER_COLUMN, suspended.alias("suspended"))).alias("latest")
+    users = staged(spark, location, "raw_users", extra=(LOADER_COLUMN,))
+    return users.groupBy("user_id").agg(latest).where("latest.suspended").select("user_id")
+
+
+def p2p_risk_spread(spark: SparkSession, location: str) -> DataFrame:
+    """How much of each user's incoming naira traces back to suspended accounts, through
+    any number of transfers, for everyone who sent or received some."""
+    amounts = naira_transfers(spark, location).groupBy("sender_id", "receiver_id").agg(F.sum("amount_num").alias("amount"))
+    amounts = saved(amounts, "naira-amounts")
+    nothing = F.lit(0).cast("decimal(38,18)")
+    users = amounts.select(F.col("receiver_id").alias("user_id"), "amount").unionByName(amounts.select(F.col("sender_id").alias("user_id"), nothing.alias("amount")))
+    users = saved(users.groupBy("user_id").agg(F.sum("amount").alias("received_ngn")), "naira-users")
+    flagged = saved(suspended_users(spark, location).join(users, "user_id", "left_semi"), "flagged-users")
+    risks = spread_risk(amounts, flagged)
+    marked = users.join(flagged.withColumn("flagged", F.lit(True)), "user_id", "left").join(risks, "user_id", "left")
+    return marked.select("user_id", F.coalesce("flagged", F.lit(False)).alias("flagged"), "received_ngn", F.coalesce("risk", F.lit(0.0)).alias("risk"))

@@ -1,14 +1,19 @@
 """Jobs without reference SQL, checked against brute-force versions computed
 with pandas from the same raw tables, or against their accuracy bounds."""
 
+import datetime as dt
 import math
 from collections import Counter, defaultdict, deque
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import functions as F
 
 from cowrie.jobs import approx, learning, loads, network, quality, reports, users
 from cowrie.jobs.common import staged, staged_unique
+from cowrie.plans import facts as FX
+from cowrie.sources.raw import read_source
+from cowrie.sources.schemas import LOADER_COLUMN
 
 
 def pdf(df):
@@ -109,16 +114,20 @@ def test_approx_quantiles_rank_error(spark, sf_mid):
             assert lo - 0.01 * len(values) <= target <= hi + 0.01 * len(values)
 
 
-def test_top_destinations_threshold(spark, sf_mid):
+def test_all_frequent_values_are_found(spark):
+    # 30 values with 2 % of the rows each, one just below 1 %, and rare ones.
+    rows = spark.range(10_000).selectExpr("CASE WHEN id < 6000 THEN id % 30 WHEN id < 6099 THEN 100 ELSE id END AS node")
+    got = {r.node: r.n for r in approx.frequent_values(rows, "node", 0.01).collect()}
+    assert got == {node: 200 for node in range(30)}
+    assert approx.frequent_values(rows.limit(0), "node", 0.01).count() == 0
+
+
+def test_top_destinations_are_settled_payments(spark, sf_mid):
     s = pdf(staged(spark, sf_mid, "raw_lightning_txn").select("destination", "status_norm"))
-    s = s[(s.status_norm == "settled") & s.destination.notna()]
-    counts = s.destination.value_counts()
-    got = {r.destination: r.est_payments for r in approx.approx_top_destinations(spark, sf_mid).collect()}
-    must = set(counts[counts >= 0.01 * len(s)].index)
-    assert must <= set(got) or len(got) == 20
-    for d, est in got.items():
-        assert counts[d] >= 0.005 * len(s)
-        assert abs(est - counts[d]) <= 0.01 * len(s)
+    counts = s[(s.status_norm == "settled") & s.destination.notna()].destination.value_counts()
+    share = counts.iloc[4] / counts.sum()
+    got = {r.destination: r.est_payments for r in approx.approx_top_destinations(spark, sf_mid, min_share=float(share)).collect()}
+    assert got == {d: n for d, n in counts.items() if n >= share * counts.sum()}
 
 
 def _auc(labels, scores):
@@ -152,8 +161,6 @@ def test_failure_classifier_beats_provider_rate(spark, sf_mid):
 
 
 def test_latest_user_and_history(spark, sf_mid):
-    from cowrie.sources.schemas import LOADER_COLUMN
-
     s = pdf(staged(spark, sf_mid, "raw_users", extra=(LOADER_COLUMN,)))
     latest = pdf(users.dedup_latest_user(spark, sf_mid)).set_index("user_id")
     assert sorted(latest.index) == sorted(s.user_id.unique())
@@ -171,13 +178,21 @@ def test_latest_user_and_history(spark, sf_mid):
     assert not history.duplicated(["user_id", "valid_from"]).any()
 
 
-def test_pending_aging_matches_pandas(spark, sf_mid):
-    s = pdf(staged_unique(spark, sf_mid, "raw_p2p_transactions", ("txn_id", "status_norm", "created_at_ts", "amount_num", "currency_norm")))
-    s = s[s.txn_id.notna()]
-    all_pending = s.groupby("txn_id").status_norm.apply(lambda x: (x == "pending").all())
-    c = s[s.txn_id.isin(all_pending[all_pending].index) & s.created_at_ts.notna() & (s.created_at_ts < pd.Timestamp("2025-01-01"))]
-    got = {r.bucket: r.transfers for r in reports.p2p_pending_aging(spark, sf_mid).collect()}
-    assert sum(got.values()) == c.txn_id.nunique()
+def test_pending_ages(spark):
+    at = lambda day, hour=0: dt.datetime(2024, 12, day, hour)
+    rows = [
+        ("a", "pending", at(31), at(31), 5, "NGN"),  # exactly one day
+        ("b", "pending", at(31, 1), at(31), 7, "NGN"),
+        ("c", "pending", at(31, 1), at(31), 9, "NGN"), ("c", "completed", at(1), at(31), 9, "NGN"),
+        ("d", "pending", at(31, 1), at(31), 11, "NGN"), ("d", None, at(1), at(1), 11, "NGN"),
+        ("e", "pending", at(20), at(25), 13, "USD"), ("e", "pending", at(20), at(26), 17, "NGN"), ("e", "pending", at(10), at(30), 19, "NGN"),
+        ("f", "pending", None, at(31), 23, "NGN"), (None, "pending", at(20), at(20), 29, "NGN"),
+        ("g", "pending", dt.datetime(2025, 1, 1), at(31), 31, "NGN"), ("g", "pending", at(2), at(2), None, "NGN"), ("h", "pending", at(1), at(2), 37, "USD"),
+    ]
+    rows = [(*row[:4], None if row[4] is None else Decimal(row[4]), row[5]) for row in rows]
+    rows = spark.createDataFrame(rows, "txn_id string, status_norm string, created_at_ts timestamp_ntz, ingested_at timestamp_ntz, amount_num decimal(38,18), currency_norm string")
+    got = {r.bucket: (r.transfers, r.ngn_amount) for r in reports.pending_ages(rows, "2025-01-01 00:00:00").collect()}
+    assert got == {"<1d": (1, 7), "1-7d": (1, 5), "7-30d": (1, 17), "30d+": (2, None)}
 
 
 def test_quarantine_only_lists_failed_conversions(spark, sf_small):
@@ -188,28 +203,41 @@ def test_quarantine_only_lists_failed_conversions(spark, sf_small):
                 & q.source_column.isin(["created_at", "completed_at"])).any()
 
 
-def test_missed_rows_match_pandas(spark, sf_small):
-    from cowrie.sources.schemas import LOADER_COLUMN
-
-    cut = pd.Timestamp("2024-07-01")
-    st = pdf(staged(spark, sf_small, "raw_lightning_txn", extra=(LOADER_COLUMN,)).select("lightning_id", "created_ts", LOADER_COLUMN))
-    before, after = st[st[LOADER_COLUMN] < cut], st[st[LOADER_COLUMN] >= cut]
-    mark = before.created_ts.max()
-    never = after[after.created_ts.isna() | (after.created_ts <= mark)]
-    loaded_keys = set(before.lightning_id.dropna()) | set(after[after.created_ts > mark].lightning_id.dropna())
-    expected = sorted(
-        ("null_cursor" if pd.isna(c) else "superseded" if k in loaded_keys else "late", str(k))
-        for k, c in zip(never.lightning_id, never.created_ts)
-    )
-    missed = pdf(loads.missed_rows_report(spark, sf_small))
-    m = missed[missed.fact_name == "fact_lightning_txn"]
-    assert sorted((r, str(k)) for r, k in zip(m.reason, m.row_key)) == expected
+def test_missed_rows_match_a_plain_load(spark, data_root, odd_dir):
+    cut, reasons = pd.Timestamp("2024-07-01"), set()
+    for location in (str(data_root / "sf0.1"), odd_dir):
+        missed = pdf(loads.missed_rows_report(spark, location))
+        for spec in FX.FACTS:
+            fact = FX.BUILDERS[spec.table](staged(spark, location, spec.source, extra=(LOADER_COLUMN,)), loads.build_dim_user(spark, location).limit(0), carry=(LOADER_COLUMN,))
+            names = fact.columns
+            key, cursor, landed = (names.index(c) for c in (spec.key, spec.cursor, LOADER_COLUMN))
+            rows = [tuple(r) for r in fact.collect()]
+            before = [r for r in rows if r[landed] < cut]
+            mark = max(r[cursor] for r in before if r[cursor])
+            batch = [r for r in rows if r[cursor] and r[cursor] > mark]
+            replaced = {r[key] for r in batch} - {None}
+            stored = {r[:landed] for r in [*batch, *(r for r in before if r[key] not in replaced)]}
+            loaded = {r[key] for r in before} - {None}
+            want = Counter()
+            for r in rows:
+                if r[:landed] not in stored:
+                    late = "null_cursor" if r[cursor] is None else "superseded" if r[key] in loaded else "late"
+                    want[str(r[key]), "replaced" if r[landed] < cut else late] += 1
+            mine = missed[missed.fact_name == spec.table]
+            assert Counter((str(k), reason) for k, reason in zip(mine.row_key, mine.reason)) == want
+            reasons |= {reason for _, reason in want}
+    assert reasons == {"replaced", "null_cursor", "superseded", "late"}
+
+
+def test_unmapped_flags_show_their_raw_text(spark, sf_mid):
+    raw = pdf(read_source(spark, sf_mid, "raw_lightning_txn").select("is_keysend")).is_keysend.dropna().str.strip(" ").str.lower()
+    want = raw[~raw.isin(["true", "1", "yes", "false", "0", "no"])].value_counts().to_dict()
+    rows = quality.unmapped_categories_audit(spark, sf_mid).where("column_name = 'is_keysend'").collect()
+    assert {r.normalized_value: r.n_rows for r in rows} == want and len(want) > 1
 
 
 def test_user_history_matches_pandas(spark, sf_mid):
     from cowrie.plans.dimension import TRACKED_COLUMNS
-    from cowrie.sources.schemas import LOADER_COLUMN
-
     s = pdf(staged(spark, sf_mid, "raw_users", extra=(LOADER_COLUMN,)))
     s = s[s.updated_at_ts.notna()].rename(columns={src: out for out, src in TRACKED_COLUMNS.items()})
     tracked = list(TRACKED_COLUMNS)

@@ -1,4 +1,7 @@
-"""Published tables hold no personal data and join like the originals."""
+"""Published tables hold no personal data and join like the originals, and closed
+accounts leave no trace."""
+
+from collections import Counter
 
 from cowrie.jobs import privacy
 from cowrie.jobs.loads import builder, new_store
@@ -6,6 +9,7 @@ from cowrie.plans import facts as FX
 from cowrie.plans.star import DIMENSION_TABLE
 from cowrie.sources.raw import read_source
 from cowrie.sources.schemas import RAW_COLUMNS
+from cowrie.sources.tables import new_run_dir
 
 #: Raw columns with values that point to a person or a public record.
 PERSONAL = {
@@ -45,3 +49,25 @@ def test_pseudonyms_depend_on_the_secret(spark):
     rows = spark.createDataFrame([("",), (None,), ("U1",)], "user_id string")
     first, second = ([r[0] for r in rows.select(privacy.pseudonym("user_id", s)).collect()] for s in ("one", "two"))
     assert first[1] is None and len({*first, *second}) == 5
+
+
+def test_erased_accounts_leave_no_trace(spark, sf_mid):
+    target = new_run_dir(spark, "erasure-test")
+    report = {r.table_name: r for r in privacy.erase_closed_accounts(spark, sf_mid, target).collect()}
+    closed = {r.account for r in privacy.closed_accounts(read_source(spark, sf_mid, "raw_users")).collect()}
+    names = lambda value: value is not None and value.strip(" ").upper() in closed
+    assert closed and report["raw_users"].rows_deleted > 0
+    for table, (references, personal) in privacy.ERASED_COLUMNS.items():
+        want, changed = Counter(), 0
+        for row in read_source(spark, sf_mid, table).collect():
+            values = row.asDict()
+            if any(names(values[c]) for c in references):
+                changed += 1
+                values |= {c: None for c in personal} | {c: None for c in references if names(values[c])}
+            want[tuple(values.values())] += 1
+        assert Counter(map(tuple, read_source(spark, target, table).collect())) == want
+        assert (report[table].rows_deleted, report[table].rows_changed, report[table].row_count) == (0, changed, want.total())
+    left = [tuple(r) for r in read_source(spark, target, "raw_users").collect()]
+    assert Counter(left) == Counter(tuple(r) for r in read_source(spark, sf_mid, "raw_users").collect() if not names(r.user_id))
+    again = privacy.erase_closed_accounts(spark, target)
+    assert again.where("rows_deleted + rows_changed > 0").isEmpty()
