@@ -70,11 +70,11 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
 
 
 def _with_cells(docs: DataFrame, seed: int) -> DataFrame:
-    """Add ``cell``, the document's dimensions, and ``draw``, its place in [0, 1)."""
+    """Add ``cell``, the document's dimensions, and ``_draw``, its place in [0, 1)."""
     known = lambda name: F.coalesce(F.col(name).cast("string"), F.lit("unknown")).alias(name)
     topic = F.coalesce(topic_of(F.col("text")), F.lit("prose")).alias("topic")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / F.lit(float(1 << 53))
-    return docs.withColumns({"cell": F.struct(known("source"), known("lang"), topic), "draw": draw})
+    return docs.withColumns({"cell": F.struct(known("source"), known("lang"), topic), "_draw": draw})
 
 
 def cell_chances(cells: DataFrame, flattening: dict[str, float]) -> DataFrame:
@@ -108,12 +108,13 @@ def sampling_plan(docs: DataFrame, flattening: dict[str, float] | None = None, s
         chances = F.broadcast(chances)
     planned = placed.drop("probability", "sampled").join(chances, "cell", "left")
     planned = planned.withColumn("probability", F.coalesce("probability", F.lit(0.0)))
-    return planned.withColumn("sampled", F.col("draw") < F.col("probability")).drop("draw")
+    return planned.withColumn("sampled", F.col("_draw") < F.col("probability")).drop("_draw")
 
 
 def sample(docs: DataFrame, flattening: dict[str, float] | None = None, seed: int = 0) -> DataFrame:
-    """The sampled documents, with their own columns."""
-    return sampling_plan(docs, flattening, seed).where("sampled").select(*docs.columns)
+    """The sampled documents, with their own columns, whatever their names."""
+    rows = docs.select("doc_id", "text", "source", "lang", F.struct("*").alias("doc"))
+    return sampling_plan(rows, flattening, seed).where("sampled").select("doc.*")
 
 
 def document_mix(spark: SparkSession, location: str) -> DataFrame:
