@@ -40,12 +40,16 @@ def newer_than(df: DataFrame, cursor: str, mark) -> DataFrame:
     return df.where(F.col(cursor) > mark_literal(df, cursor, mark))
 
 
+def without_keys(target: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``target`` whose ``key`` doesn't occur in ``keys``.  NULL keys never match,
+    so rows with one stay.  This is a plain anti-join, whose large target partitions
+    adaptive execution can split."""
+    return target.join(keys.select(key), key, "left_anti").select(*target.columns)
+
+
 def upsert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Delete target rows whose key occurs in the batch, then append the batch.
 
-    NULL keys never match, so target rows with a NULL key always survive and
-    batch rows with a NULL key are always inserted; duplicates inside the batch
-    all survive.  The delete is a plain anti-join, whose large target partitions
-    adaptive execution can split."""
-    kept = target.join(batch.select(key), key, "left_anti").select(*target.columns)
-    return kept.unionByName(batch.select(*target.columns))
+    Batch rows with a NULL key are always inserted; duplicates inside the batch all
+    survive."""
+    return without_keys(target, batch, key).unionByName(batch.select(*target.columns))

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from cowrie.operators.incremental import mark_value, newer_than, upsert
+from cowrie.operators.incremental import mark_value, newer_than, upsert, without_keys
 from cowrie.plans import facts as FX
 from cowrie.plans.conversions import BadValueError, assert_convertible
 from cowrie.plans.dimension import user_dimension
@@ -38,6 +38,8 @@ from cowrie.sources.tables import TableStore
 
 DIMENSION_TABLE = "dim_user"
 STAR_TABLES = (DIMENSION_TABLE,) + tuple(f.table for f in FX.FACTS)
+#: Most rows of a batch whose keys are sent to every executor.
+BROADCAST_KEYS = 500_000
 
 
 @dataclass
@@ -97,13 +99,25 @@ class StarBuilder:
         if mark is not None and lookback is not None:
             mark = mark - lookback
         batch_staged = newer_than(self.staged(spec.source), spec.staged_cursor, mark)
-        if batch_staged.isEmpty():
+        new_rows = batch_staged.count()
+        if not new_rows:
             return "unchanged"
-        batch = FX.BUILDERS[spec.table](batch_staged, dim)
-        merged = upsert(FX.without_partition(previous, spec), batch, spec.key)
-        self.store.write(FX.with_partition(merged, spec), spec.table, [FX.PARTITION_COLUMN])
+        merged = self.merged(spec, previous, batch_staged, dim, small=new_rows <= BROADCAST_KEYS)
+        self.store.write(merged, spec.table, [FX.PARTITION_COLUMN])
         return "incremental"
 
+    def merged(self, spec: FX.FactSpec, previous: DataFrame, batch_staged: DataFrame, dim: DataFrame, small: bool) -> DataFrame:
+        """The stored fact with a batch applied, ready to be written by month.
+
+        The keys of a ``small`` batch go to every task.  Stored rows then are copied
+        file by file, each within its month, and only the batch is shuffled.  A larger
+        batch is joined by a shuffle, after which all rows are clustered by month anew."""
+        batch = FX.BUILDERS[spec.table](batch_staged, dim)
+        if small:
+            kept = without_keys(previous, F.broadcast(batch_staged.select(spec.key)), spec.key)
+            return kept.unionByName(FX.with_partition(batch, spec))
+        return FX.with_partition(upsert(FX.without_partition(previous, spec), batch, spec.key), spec)
+
     def read_fact(self, spec: FX.FactSpec) -> DataFrame | None:
         stored = self.store.read(spec.table)
         return None if stored is None else FX.without_partition(stored, spec)

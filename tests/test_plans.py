@@ -3,7 +3,10 @@ shuffles, and report filters reach the scan before any join."""
 
 import pytest
 
-from cowrie.jobs import reports, staging
+from cowrie.jobs import loads, reports, staging
+from cowrie.jobs.common import dimension, staged
+from cowrie.plans import facts as FX
+from cowrie.plans.star import StarBuilder
 
 
 def plan_text(df, capsys) -> str:
@@ -51,3 +54,19 @@ def test_unused_columns_are_pruned_from_the_scan(spark, sf_small, capsys):
     text = plan_text(staging.stage_p2p(spark, sf_small).select("txn_id", "status_norm"), capsys)
     read = [line for line in text.splitlines() if line.startswith("ReadSchema")]
     assert read == ["ReadSchema: struct<txn_id:string,status:string>"]
+
+
+def test_small_batches_leave_stored_rows_in_place(spark, sf_small):
+    """Both ways of applying a batch give the same fact, but only a large batch shuffles
+    the stored one."""
+    spec, store = FX.VAS, loads.new_store(spark, "batches")
+    builder = StarBuilder(spark, sf_small, store, as_of="2025-01-01")
+    users = dimension(spark, sf_small)
+    builder.load_fact(spec, users)
+    previous = store.read(spec.table)
+    batch = staged(spark, sf_small, spec.source).where("created_at_ts > '2024-06-01'")
+    small, large = (builder.merged(spec, previous, batch, users, small=small) for small in (True, False))
+    assert small.count() == large.count() > 0
+    assert small.exceptAll(large.select(small.columns)).isEmpty()
+    stored_first = lambda df: df._jdf.queryExecution().optimizedPlan().toString().splitlines()[0]
+    assert stored_first(small).startswith("Union") and stored_first(large).startswith("RebalancePartitions")
