@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Longest text, in characters, that a training sample takes.
-SAMPLE_CHARS = 20_000
+#: Texts of more characters are taken only where a class has too few others.
+LONG_CHARS = 20_000
 
 
 def fold(doc_id: Column, folds: int) -> Column:
@@ -15,10 +15,31 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(0))
 
 
+def hash_place(doc_id: str) -> Column:
+    """A place in [0, 1) that follows from the id."""
+    return F.shiftrightunsigned(F.xxhash64(doc_id), 11) / F.lit(float(1 << 53))
+
+
+def shorter_first(rows: DataFrame, label: str, size: int) -> DataFrame:
+    """At most ``size`` of ``rows`` (``doc_id``, ``text``) for each value of ``label``.
+
+    Texts of over ``LONG_CHARS`` characters come last, and only until the sample has
+    ``size`` times as many.  A class of long texts alone thus still has whole texts to
+    learn from.  ``rows`` should be few, as each class is put in order by one task."""
+    order = Window.partitionBy(label).orderBy(F.length("text") > LONG_CHARS, hash_place("doc_id"), "doc_id", F.xxhash64("text"))
+    so_far = F.sum(F.length("text").cast("long")).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = rows.withColumns({"_place": F.row_number().over(order), "_before": so_far - F.length("text")})
+    return ranked.where((F.col("_place") <= size) & (F.col("_before") < size * LONG_CHARS)).select(*rows.columns)
+
+
 def per_class(rows: DataFrame, label: str, size: int) -> DataFrame:
-    """At most ``size`` rows (``doc_id``, ``text``) for each value of ``label``,
-    chosen by a hash of the id, so the same rows give the same sample.  Spark
-    applies the limit before the shuffle as well, so no class is gathered."""
-    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text"))
-    usable = rows.where(F.col("text").isNotNull() & F.col(label).isNotNull() & (F.length("text") <= SAMPLE_CHARS))
-    return usable.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= size).drop("_place")
+    """At most ``size`` rows (``doc_id``, ``text``) for each value of ``label``, chosen by
+    a hash of the id, so the same rows give the same sample.
+
+    Each class is counted first.  Only the share of its rows that holds about twice
+    ``size`` of them is then put in order, so no task's load grows with the table.  Classes
+    of up to that many rows are taken whole."""
+    usable = rows.where(F.col("text").isNotNull() & F.col(label).isNotNull())
+    shares = usable.groupBy(label).agg((F.lit(2.0 * size) / F.count(F.lit(1))).alias("_share"))
+    drawn = usable.join(shares, label).where(hash_place("doc_id") < F.col("_share"))
+    return shorter_first(drawn.select(*rows.columns), label, size)

@@ -12,7 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from cowrie.llm import embeddings, language, lines, mixing, neighbours, secret_scan, simhash, tokenizer, toxicity, urls
+from cowrie.llm import embeddings, language, lines, mixing, neighbours, sampling, secret_scan, simhash, tokenizer, toxicity, urls
 from cowrie.llm.tables import read_table
 
 DOCS = "doc_id long, text string, lang string, source string, fp string, key string"
@@ -123,6 +123,16 @@ def test_language_of_odd_texts(spark):
     assert language.ContextTrees({}).identify("text")[0] == "und"
 
 
+def test_training_sample_of_each_class(spark):
+    """Short texts first, and whole long ones where a class has no others."""
+    long = "a b " * 6000
+    rows = [(i, "short" if i % 10 else long, "many") for i in range(3000)] + [(None, "x", "few"), (7, "", "few"), (8, None, "few"), (9, "x", None)]
+    rows += [(i, long, "long") for i in range(50)]
+    sample = sampling.per_class(spark.createDataFrame(rows, "doc_id long, text string, lang string"), "lang", 40).toPandas()
+    assert sample.groupby("lang").size().to_dict() == {"many": 40, "few": 2, "long": 34}  # 34 texts reach 40 times 20,000 characters
+    assert set(sample.loc[sample["lang"] == "many", "text"]) == {"short"} and set(sample.loc[sample["lang"] == "long", "text"]) == {long}
+
+
 def test_toxicity_of_held_out_documents(spark, data_root):
     location = str(data_root / "sf0.1")
     rows = toxicity.document_toxicity(spark, location).join(read_table(spark, location, "labels"), "doc_id").where("held_out")
