@@ -41,5 +41,6 @@ def per_class(rows: DataFrame, label: str, size: int) -> DataFrame:
     of up to that many rows are taken whole."""
     usable = rows.where(F.col("text").isNotNull() & F.col(label).isNotNull())
     shares = usable.groupBy(label).agg((F.lit(2.0 * size) / F.count(F.lit(1))).alias("_share"))
-    drawn = usable.join(shares, label).where(hash_place("doc_id") < F.col("_share"))
+    # One row for each class, of which the sample holds whole texts anyway.
+    drawn = usable.join(F.broadcast(shares), label).where(hash_place("doc_id") < F.col("_share"))
     return shorter_first(drawn.select(*rows.columns), label, size)
