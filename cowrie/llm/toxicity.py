@@ -58,7 +58,10 @@ class ToxicityModel:
         if not len(toxic) or not len(other):
             self.bias = 5.0 if len(toxic) else -5.0
             return
-        counts = [np.bincount(np.concatenate(x), minlength=1 << BUCKET_BITS) for x in (toxic, other)]
+        counts = np.zeros((2, 1 << BUCKET_BITS), np.int32)
+        for count, texts in zip(counts, (toxic, other)):
+            for found in texts:  # a text holds each of its buckets once
+                count[found] += 1
         ratio = np.log((counts[0] + 1) / (len(toxic) + 2)) - np.log((counts[1] + 1) / (len(other) + 2))
         ratio[(counts[0] + counts[1] < MIN_TEXTS) | (np.abs(ratio) < MIN_RATIO)] = 0
         rows = [x[ratio[x] != 0] for x in (*toxic, *other)]
