@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Texts of more characters are taken only where a class has too few others.
+#: Texts of more characters count as long, and come last in a sample or not at all.
 LONG_CHARS = 20_000
 
 

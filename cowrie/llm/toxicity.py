@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cowrie.llm.sampling import fold, shorter_first
+from cowrie.llm.sampling import LONG_CHARS, fold
 from cowrie.llm.tables import read_table
 
 #: Labelled documents of each class that the classifier is fitted on.
@@ -58,10 +58,7 @@ class ToxicityModel:
         if not len(toxic) or not len(other):
             self.bias = 5.0 if len(toxic) else -5.0
             return
-        counts = np.zeros((2, 1 << BUCKET_BITS), np.int32)
-        for count, texts in zip(counts, (toxic, other)):
-            for found in texts:  # a text holds each of its buckets once
-                count[found] += 1
+        counts = [np.bincount(np.concatenate(x), minlength=1 << BUCKET_BITS) for x in (toxic, other)]
         ratio = np.log((counts[0] + 1) / (len(toxic) + 2)) - np.log((counts[1] + 1) / (len(other) + 2))
         ratio[(counts[0] + counts[1] < MIN_TEXTS) | (np.abs(ratio) < MIN_RATIO)] = 0
         rows = [x[ratio[x] != 0] for x in (*toxic, *other)]
@@ -74,11 +71,12 @@ class ToxicityModel:
     @staticmethod
     def _fit(column, owner, value, label) -> tuple[np.ndarray, float]:
         # Accelerated gradient descent on the penalized logistic loss.  The step
-        # follows from the mean squared norm of the rows, which bounds the curvature.
+        # follows from the largest squared norm of a row.
         weight = ahead = np.zeros(1 << BUCKET_BITS)
         bias = ahead_bias = 0.0
         n = len(label)
-        step = 1 / (0.25 * ((value**2).sum() / n + 1) + PENALTY / n)
+        largest = np.bincount(owner, value**2, minlength=n).max() + 1
+        step = 1 / (0.25 * largest + PENALTY / n)
         for i in range(STEPS):
             margin = np.bincount(owner, value * ahead[column], minlength=n) + ahead_bias
             error = 1 / (1 + np.exp(-np.clip(margin, -500, 500))) - label
@@ -98,8 +96,8 @@ class ToxicityModel:
 def learn(docs: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
     """Fit the classifier on documents (``doc_id``, ``text``) that ``labels``
     (``doc_id``, ``toxic`` 0 or 1) marks, at most ``sample_documents`` of each
-    class, chosen by a hash of the id.  Rows with a NULL label, id or text are left out,
-    and of very long texts those that :func:`shorter_first` has no room for."""
+    class, chosen by a hash of the id.  Rows with a NULL label, id or text and
+    texts of over 20,000 characters are left out."""
     marked = labels.where(F.col("doc_id").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     chosen = [
         marked.where(F.col("toxic") == value).distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents)
@@ -111,9 +109,13 @@ def learn(docs: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOC
         return pd.Series([ngrams(t).tobytes() for t in texts], dtype=object)
 
     # The right side has at most two samples' rows, so broadcasting it is safe.
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
-    texts = shorter_first(texts.where("text IS NOT NULL"), "toxic", sample_documents)
-    rows = texts.select("toxic", features("text").alias("ngrams")).toPandas()
+    rows = (
+        docs.select("doc_id", "text")
+        .join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
+        .where(F.length("text") <= LONG_CHARS)
+        .select("toxic", features("text").alias("ngrams"))
+        .toPandas()
+    )
     toxic, other = (
         [np.frombuffer(packed, np.int32) for packed in rows.loc[rows["toxic"] == value, "ngrams"]] for value in (1, 0)
     )
