@@ -30,6 +30,8 @@ SAMPLE_DOCUMENTS = 400
 ORDER, MIN_COUNT = 3, 16
 #: Bytes that one pass looks at together.
 CHUNK = 1 << 20
+#: Contexts whose odds are worked out together, which bounds the memory of learning.
+NODES_AT_ONCE = 512
 UNKNOWN = "und"
 NO_NODE, ROOT = 0, 1
 
@@ -45,26 +47,37 @@ class ContextTrees:
         samples = [np.concatenate([np.full(ORDER, 10, np.uint8), s]) for s in samples]
         self.child = np.zeros((2, 256), np.int32)
         nodes = [np.full(len(s) - ORDER, ROOT) for s in samples]
-        odds = self._bits_at(samples, nodes, [ROOT], np.full((1, 256, len(samples)), 1 / 256))
-        tables = [np.ones((1, 256, len(samples))), odds]
+        # Only the odds after the last depth's contexts are kept, as the next depth starts from them.
+        first, odds = ROOT, self._odds_at(samples, nodes, ROOT, np.full((1, 256, len(samples)), 1 / 256))
+        bits = [self._bits(np.ones(odds.shape)), self._bits(odds)]
         for depth in range(1, ORDER + 1):
             keys = [n * 256 + s[ORDER - depth : len(s) - depth] for n, s in zip(nodes, samples)]
             keys = [np.where(n == NO_NODE, 0, k) for n, k in zip(nodes, keys)]
             found, counts = np.unique(np.concatenate(keys), return_counts=True)
             found = found[(counts >= MIN_COUNT) & (found >= 256)]
-            first = len(self.child)
+            parents, first = found // 256 - first, len(self.child)
             self.child = np.vstack([self.child, np.zeros((len(found), 256), np.int32)])
             self.child.reshape(-1)[found] = np.arange(first, first + len(found))
-            parents = np.concatenate(tables)[found // 256]
             nodes = [self.child.reshape(-1)[k] for k in keys]
-            tables.append(self._bits_at(samples, nodes, range(first, first + len(found)), parents))
-        self.bits = -np.log2(np.concatenate(tables)).astype(np.float32).reshape(-1, len(samples))
+            del keys
+            shorter, odds = odds, []
+            for start in range(0, len(found), NODES_AT_ONCE):
+                some = self._odds_at(samples, nodes, first + start, shorter[parents[start : start + NODES_AT_ONCE]])
+                bits.append(self._bits(some))
+                if depth < ORDER:
+                    odds.append(some)
+            odds = np.concatenate(odds) if odds else shorter[:0]
+        self.bits = np.concatenate(bits).reshape(-1, len(samples))
 
     @staticmethod
-    def _bits_at(samples, nodes, ids, shorter: np.ndarray) -> np.ndarray:
-        """Probability of each byte after the contexts ``ids``, given those
+    def _bits(odds: np.ndarray) -> np.ndarray:
+        return -np.log2(odds).astype(np.float32)
+
+    @staticmethod
+    def _odds_at(samples, nodes, first: int, shorter: np.ndarray) -> np.ndarray:
+        """Probability of each byte after the contexts from ``first`` on, given those
         after the next shorter contexts (escape method C with exclusion)."""
-        first, size = (ids[0], len(ids)) if len(ids) else (0, 0)
+        size = len(shorter)
         seen = np.zeros(shorter.shape)
         for i, (sample, node) in enumerate(zip(samples, nodes)):
             here = (node >= first) & (node < first + size)

@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import duckdb
 import numpy as np
@@ -123,6 +124,17 @@ def test_language_of_odd_texts(spark):
     assert language.ContextTrees({}).identify("text")[0] == "und"
 
 
+def test_learning_languages_takes_little_more_memory_than_the_trees():
+    rng = np.random.default_rng(11)
+    # Made-up texts, in which nearly every context of three letters is frequent.
+    texts = {lang: ["".join(map(chr, rng.integers(97, 117, 300_000)))] for lang in ("de", "en", "fr", "it")}
+    tracemalloc.start()
+    trees = language.ContextTrees(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 5 * (trees.bits.nbytes + trees.child.nbytes)
+
+
 def test_training_sample_of_each_class(spark):
     """Short texts first, and whole long ones where a class has no others."""
     long = "a b " * 6000
