@@ -1,7 +1,10 @@
 """Physical plan checks: the jobs stay inside the JVM, staging never
 shuffles, and report filters reach the scan before any join."""
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from cowrie.jobs import loads, reports, staging
 from cowrie.jobs.common import dimension, staged
@@ -70,3 +73,19 @@ def test_small_batches_leave_stored_rows_in_place(spark, sf_small):
     assert small.exceptAll(large.select(small.columns)).isEmpty()
     stored_first = lambda df: df._jdf.queryExecution().optimizedPlan().toString().splitlines()[0]
     assert stored_first(small).startswith("Union") and stored_first(large).startswith("RebalancePartitions")
+
+
+def test_users_with_many_copies_are_joined_after_clustering(spark):
+    """Their repeated rows are neither shuffled nor sorted, and are the same as ever."""
+    # Made-up transfers, some of them between blank references.
+    names = ["", "a", "b", None, "unknown"]
+    rows = [(f"t{i}{j}", s, r, 1.0 * i, "NGN", 0.5, "completed", f"2024-0{j + 1}-03", None) for i, s in enumerate(names) for j, r in enumerate(names)]
+    columns = "txn_id string, sender_id string, receiver_id string, amount_num double, currency_norm string, fee_num double, status_norm string"
+    staged = spark.createDataFrame(rows, f"{columns}, created_at_ts string, completed_at_ts string")
+    staged = staged.withColumn("created_at_ts", F.col("created_at_ts").cast("timestamp_ntz"))
+    users = [("", None if i % 2 else f"n{i}", "NG", "x") for i in range(60)] + [("a", "n", "GH", "x"), ("a", "m", None, "x"), ("b", None, None, "x")]
+    users = spark.createDataFrame(users, "user_id string, username string, country string, account_type string")
+    got, want = FX.rows_by_month(staged, users, FX.P2P), FX.with_partition(FX.BUILDERS[FX.P2P.table](staged, users), FX.P2P)
+    assert got.columns == want.columns and Counter(got.collect()) == Counter(want.collect())
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("Join") < plan.index("Sort") < plan.index("RebalancePartitions")
