@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cowrie.jobs import loads, reports, staging
 from cowrie.jobs.common import dimension, staged
+from cowrie.operators import joins
 from cowrie.operators.dedup import same_rows
 from cowrie.plans import facts as FX
 from cowrie.plans.star import StarBuilder
@@ -92,6 +93,12 @@ def test_users_with_many_copies_are_joined_after_clustering(spark):
     assert 0 < plan.index("Join") < plan.index("Sort") < plan.index("RebalancePartitions")
 
 
+def test_ledger_of_users_with_many_copies(spark, sf_small, monkeypatch):
+    want = Counter(reports.unified_transactions(spark, sf_small).collect())
+    monkeypatch.setattr(joins, "MANY_COPIES", 2)
+    assert Counter(reports.unified_transactions(spark, sf_small).collect()) == want
+
+
 def test_comparison_of_tables_counts_repeated_rows(spark):
     a, b, c = (spark.createDataFrame(rows, "k string, v int") for rows in ([("x", 1), ("x", 1), (None, 2)], [(None, 2), ("x", 1), ("x", 1)], [("x", 1), (None, 2), (None, 2)]))
     assert same_rows(a, b) and not same_rows(a, c) and not same_rows(a, a.distinct())
