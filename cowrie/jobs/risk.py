@@ -93,7 +93,7 @@ def spread_risk(amounts: DataFrame, flagged: DataFrame) -> DataFrame:
     risks, users, rounds = sources, -1, 0
     while True:
         for _ in range(ROUNDS_AT_ONCE):
-            received = shares.join(risks, F.col("sender_id") == F.col("user_id")).groupBy("receiver_id")
+            received = shares.join(risks.hint("shuffle_hash"), F.col("sender_id") == F.col("user_id")).groupBy("receiver_id")
             risks = sources.unionByName(received.agg(F.sum(F.col("share") * F.col("risk"))).toDF("user_id", "risk"))
         risks = saved(risks, "risks")
         rounds += ROUNDS_AT_ONCE
