@@ -1,6 +1,8 @@
 """Table-store behaviour of the loads: versions, partial writes, backfills."""
 
+import datetime as dt
 import os
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from cowrie.jobs.reports import in_dollars
 from cowrie.operators.incremental import mark_value, newer_than
 from cowrie.plans import facts as FX
+from cowrie.plans import star
 from cowrie.plans.conversions import BadValueError, conversion_rules
 from cowrie.plans.star import STAR_TABLES, StarBuilder
 from cowrie.sources.raw import read_source
@@ -61,6 +64,26 @@ def test_incremental_run_after_first_build_is_idempotent(spark, sf_small):
     assert {t: a for t, a in second.items() if t != "dim_user"} == {spec.table: "unchanged" for spec in FX.FACTS}
 
 
+@pytest.mark.parametrize("most_keys", [0, 500_000])
+def test_large_facts_are_copied_month_by_month(spark, sf_small, monkeypatch, most_keys):
+    """The copied rows aren't sorted, and the fact is the same as ever."""
+    facts = []
+    for most_rows in (1_000_000, 0):
+        monkeypatch.setattr(star, "SORTED_ROWS", most_rows)
+        monkeypatch.setattr(star, "BROADCAST_KEYS", most_keys)
+        store = TableStore(spark, new_run_dir(spark, "copy-test"))
+        StarBuilder(spark, sf_small, store, as_of="2025-01-01", landed_before="2024-07-01").run(facts=(FX.P2P,))
+        first = files_by_partition(store.current_version(FX.P2P.table))
+        builder = StarBuilder(spark, sf_small, store, as_of="2025-01-01")
+        # Looking back over a month, the load replaces stored rows too.
+        assert builder.run(facts=(FX.P2P,), lookback=dt.timedelta(days=40))[FX.P2P.table] == "incremental"
+        facts.append(Counter(store.read(FX.P2P.table).collect()))
+    assert facts[0] == facts[1]
+    # Each month's folder was written by a job of its own, which leaves a marker.
+    second = files_by_partition(store.current_version(FX.P2P.table))
+    assert all("_SUCCESS" in second[month] for month in first)
+
+
 def test_raw_tables_may_be_folders_without_suffix(spark, sf_small):
     from cowrie.sources.raw import read_source
 
