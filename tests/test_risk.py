@@ -60,6 +60,20 @@ def test_risks_solve_their_equations(spark):
     assert all(value == pytest.approx(want[user], rel=1e-4) for user, value in found.items())
 
 
+def test_rounds_send_no_risks_through_the_driver(spark, monkeypatch):
+    plans, saved = [], risk.saved
+
+    def noted(df, label):
+        if label == "risks":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return saved(df, label)
+
+    monkeypatch.setattr(risk, "saved", noted)
+    rows = spark.createDataFrame([("a", "b", Decimal(1))], "sender_id string, receiver_id string, amount decimal(38,18)")
+    assert risk.spread_risk(rows, spark.createDataFrame([("a",)], "user_id string")).count() == 2
+    assert plans and all("ShuffledHashJoin" in plan and "Broadcast" not in plan for plan in plans)
+
+
 def test_no_suspended_users(spark):
     rows = spark.createDataFrame([("a", "b", Decimal(1))], "sender_id string, receiver_id string, amount decimal(38,18)")
     assert risk.spread_risk(rows, spark.createDataFrame([], "user_id string")).count() == 0
