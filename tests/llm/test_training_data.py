@@ -244,6 +244,12 @@ def test_line_groups_match_all_pairs(spark):
     assert len(pairs) > 10 and all((got[i] == got[j]) == (groups[i] == groups[j]) for i in range(len(texts)) for j in range(i))
 
 
+def test_near_copies_share_one_block(spark):
+    line = prose(random.Random(11), 20)
+    distinct = lines.fingerprints(lines.document_lines(documents(spark, [f"{line} {i}" for i in range(3)])))
+    assert lines.block_members(distinct).count() == 3
+
+
 def test_lines_with_a_changed_word_are_found(spark):
     rng = random.Random(9)
     texts, similar = [], 0
